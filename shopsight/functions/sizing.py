@@ -30,3 +30,12 @@ def require_at_most(df: DataFrame, max_rows: int, what: str) -> int:
     if n > max_rows:
         raise TooLargeError(f"{what}: more than {max_rows} rows")
     return n
+
+
+def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row table (a global aggregate) to every row of ``df``.
+
+    ``one_row`` must be a global aggregate, which has exactly one row; it is
+    broadcast, so ``df`` is not shuffled.
+    """
+    return df.crossJoin(F.broadcast(one_row))

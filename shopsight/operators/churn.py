@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsight.functions.sizing import attach_scalars
 from shopsight.functions.expressions import days_floored
 
 GLOBAL_CHURN_LIMIT_DAYS = 365
@@ -54,8 +55,7 @@ def flag_churn(
     wall clock, or a timestamp.  Days are floored (-36 hours is -2).
     """
     if as_of is None:
-        # A global aggregate is exactly one row, so this broadcast attaches a scalar.
-        frame = customers.crossJoin(F.broadcast(latest_order_clock(customers)))
+        frame = attach_scalars(customers, latest_order_clock(customers))
         clock = F.col("_clock")
     else:
         frame = customers

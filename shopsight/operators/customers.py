@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsight.functions.sizing import attach_scalars
 from shopsight.functions.expressions import (
     days_truncated,
     is_valid_status,
@@ -377,8 +378,7 @@ def customer_features(
 
     if latest_order_clock:
         clock = stats.agg(F.max("last_order_timestamp").alias("_clock"))
-        # A global aggregate is exactly one row, so this broadcast attaches a scalar.
-        mart = mart.crossJoin(F.broadcast(clock))
+        mart = attach_scalars(mart, clock)
         clock_col = F.col("_clock")
     else:
         clock_col = resolve_clock(as_of)

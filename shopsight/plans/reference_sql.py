@@ -3,9 +3,16 @@
 Each constant is one self-contained statement over the shop tables registered
 as views under their own names (``shop_users``, ``shop_order_items``, ...).
 They are written in a portable dialect (tested with DuckDB) and state the
-result a report must return, not how the Spark job computes it.
+result a report must return, not how the Spark job computes it.  Statements
+over many columns are spelled out from the table schemas at import time.
 """
 
+from pyspark.sql import types as T
+
+from shopsight.operators.audit import DEFAULT_LENGTH_LIMIT, FOREIGN_KEYS, LENGTH_LIMITS
+from shopsight.plans.runs import SUMMARY_SPECS, VALUE_COUNT_COLUMNS
+from shopsight.sources.tables import SOURCE_SCHEMAS
+
 # The valid, distinct, stocked items of each customer e-mail, and per-order totals.
 _CUSTOMER_ITEMS = """
 items AS (SELECT DISTINCT * FROM shop_order_items),
@@ -228,3 +235,130 @@ SELECT id,
        product_name IS NULL AS name_filled
 FROM shop_inventory_items
 """
+
+
+# ---------------------------------------------------------------- profiling
+
+
+def _union(parts):
+    return "\nUNION ALL\n".join(parts)
+
+
+ROW_COUNTS = _union([f"SELECT '{t}' AS table_name, COUNT(*) AS rows FROM {t}" for t in SOURCE_SCHEMAS])
+
+NULL_COUNTS = _union([
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, COUNT(*) FILTER (WHERE \"{f.name}\" IS NULL)"
+    f" AS null_values FROM {t}"
+    for t, schema in SOURCE_SCHEMAS.items() for f in schema.fields
+])
+
+
+def _summary_value(table, column, agg, dtype):
+    c = f'"{column}"'
+    if agg == "count":
+        return "COUNT(*)"
+    if agg == "count_distinct":
+        return f"COUNT(DISTINCT {c})"
+    if agg == "avg" and isinstance(dtype, T.DecimalType):
+        return f"CAST(SUM({c}) AS DOUBLE) / COUNT({c})"
+    if agg == "avg":
+        return f"AVG(CAST({c} AS DOUBLE))"
+    if agg == "stddev":
+        return f"STDDEV_SAMP(CAST({c} AS DOUBLE))"
+    return f"{agg.upper()}({c})"
+
+
+def _summary_rows():
+    parts = []
+    for t, spec in SUMMARY_SPECS.items():
+        types = {f.name: f.dataType for f in SOURCE_SCHEMAS[t].fields}
+        for column, aggs in spec.items():
+            for agg in aggs:
+                dtype = types.get(column)
+                metric = "count" if agg == "count" else f"{column}_{agg}"
+                value = _summary_value(t, column, agg, dtype)
+                is_time = agg in ("min", "max") and isinstance(dtype, T.TimestampNTZType)
+                number = "CAST(NULL AS DOUBLE)" if is_time else f"CAST({value} AS DOUBLE)"
+                time_value = value if is_time else "CAST(NULL AS TIMESTAMP)"
+                parts.append(f"SELECT '{t}' AS table_name, '{metric}' AS metric, {number} AS number,"
+                             f" {time_value} AS time_value FROM {t}")
+    return _union(parts)
+
+
+COLUMN_SUMMARY = _summary_rows()
+
+VALUE_COUNTS = _union([
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(\"{c}\" AS VARCHAR) AS value, COUNT(*) AS count"
+    f" FROM {t} GROUP BY 3"
+    for t, cols in VALUE_COUNT_COLUMNS.items() for c in cols
+])
+
+
+def _audit_rows():
+    parts = []
+    for t, schema in SOURCE_SCHEMAS.items():
+        key = schema.fields[0].name
+        parts.append(f"SELECT '{t}' AS table_name, 'primary_key' AS rule, '{key}' AS column_name,"
+                     f" COUNT(*) - COUNT(DISTINCT {key}) AS violations FROM {t}")
+        for f in schema.fields:
+            if not f.nullable:
+                parts.append(f"SELECT '{t}', 'not_null', '{f.name}', COUNT(*) FILTER (WHERE {f.name} IS NULL)"
+                             f" FROM {t}")
+        for f in schema.fields:
+            if isinstance(f.dataType, T.StringType):
+                limit = LENGTH_LIMITS.get((t, f.name), DEFAULT_LENGTH_LIMIT)
+                if limit is not None:
+                    parts.append(f"SELECT '{t}', 'max_length', '{f.name}',"
+                                 f" COUNT(*) FILTER (WHERE length({f.name}) > {limit}) FROM {t}")
+    for (t, c), (pt, pk) in FOREIGN_KEYS.items():
+        parts.append(f"SELECT '{t}', 'foreign_key', '{c}', COUNT(*) FROM {t} x"
+                     f" WHERE x.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {pt} p WHERE p.{pk} = x.{c})")
+    return _union(parts)
+
+
+AUDIT_CONSTRAINTS = _audit_rows()
+
+DUPLICATE_EMAIL_ACCOUNTS = """
+SELECT u.id, u.email, u.created_at, d.accounts
+FROM shop_users u
+JOIN (SELECT email, COUNT(*) AS accounts FROM shop_users GROUP BY email HAVING COUNT(*) >= 2) d
+  ON d.email = u.email
+"""
+
+MISSING_PRODUCT_ATTRIBUTES = """
+SELECT id, product_id, product_name IS NULL AS name_missing, product_brand IS NULL AS brand_missing
+FROM shop_inventory_items WHERE product_name IS NULL OR product_brand IS NULL
+"""
+
+EVENTS_PROFILE = """
+SELECT a.event_type, a.events, a.guest_events, a.users, a.sessions, a.first_at, a.last_at,
+       b.max_events_per_user
+FROM (SELECT event_type, COUNT(*) AS events, COUNT(*) FILTER (WHERE user_id IS NULL) AS guest_events,
+             COUNT(DISTINCT user_id) AS users, COUNT(DISTINCT session_id) AS sessions,
+             MIN(created_at) AS first_at, MAX(created_at) AS last_at
+      FROM shop_events GROUP BY event_type) a
+LEFT JOIN (SELECT event_type, MAX(n) AS max_events_per_user
+           FROM (SELECT event_type, user_id, COUNT(*) AS n FROM shop_events
+                 WHERE user_id IS NOT NULL GROUP BY event_type, user_id) GROUP BY event_type) b
+  ON a.event_type IS NOT DISTINCT FROM b.event_type
+"""
+
+STATUS_METRICS = """
+SELECT 'shop_order_items' AS table_name, status, COUNT(*) AS count,
+       COUNT(*) / SUM(COUNT(*)) OVER () AS share
+FROM (SELECT DISTINCT * FROM shop_order_items) GROUP BY status
+UNION ALL
+SELECT 'shop_orders', status, COUNT(*), COUNT(*) / SUM(COUNT(*)) OVER ()
+FROM shop_orders GROUP BY status
+"""
+
+MAX_CATEGORIES_PER_ORDER = _WITH + """,
+per_order AS (
+  SELECT i.order_id, COUNT(DISTINCT s.product_category) AS n
+  FROM items i LEFT JOIN stock s ON i.inventory_item_id = s.inventory_item_id
+  GROUP BY i.order_id
+)
+SELECT COALESCE(MAX(n), 0) AS max_categories,
+       COUNT(*) FILTER (WHERE n = (SELECT MAX(n) FROM per_order)) AS orders_at_max
+FROM per_order
+"""

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.operators import churn, customers, enrichment
-from shopsight.sources.tables import ShopTables
+from shopsight.operators import audit, churn, customers, enrichment, profiling
+from shopsight.sources.sql import run_sql
+from shopsight.sources.tables import SOURCE_SCHEMAS, ShopTables
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> ShopTables:
@@ -112,3 +113,212 @@ def cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeat_buyers(mart: DataFrame) -> DataFrame:
     return mart.where(F.col("n_orders") > 1)
+
+
+# ---------------------------------------------------------------- profiling
+
+# Per-column aggregates the discovery notebook inspects, by table.
+SUMMARY_SPECS = {
+    "shop_order_items": {
+        "*": ["count"],
+        "order_id": ["count_distinct"],
+        "user_id": ["count_distinct"],
+        "product_id": ["count_distinct"],
+        "inventory_item_id": ["count_distinct"],
+        "status": ["count_distinct"],
+        "sale_price": ["min", "max", "avg"],
+        "created_at": ["min", "max"],
+        "shipped_at": ["min", "max"],
+        "delivered_at": ["min", "max"],
+        "returned_at": ["min", "max"],
+    },
+    "shop_users": {
+        "*": ["count"],
+        "first_name": ["count_distinct"],
+        "last_name": ["count_distinct"],
+        "email": ["count_distinct"],
+        "gender": ["count_distinct"],
+        "state": ["count_distinct"],
+        "postal_code": ["count_distinct"],
+        "city": ["count_distinct"],
+        "country": ["count_distinct"],
+        "traffic_source": ["count_distinct"],
+        "age": ["min", "max", "avg", "stddev"],
+        "created_at": ["min", "max"],
+    },
+    "shop_inventory_items": {
+        "*": ["count"],
+        "product_name": ["count_distinct"],
+        "product_category": ["count_distinct"],
+        "product_brand": ["count_distinct"],
+        "product_department": ["count_distinct"],
+        "product_distribution_center_id": ["count_distinct"],
+        "cost": ["min", "max", "avg", "stddev"],
+        "product_retail_price": ["min", "max", "avg", "stddev"],
+    },
+    "shop_orders": {
+        "num_of_item": ["min", "max", "avg", "stddev"],
+    },
+}
+
+# Enum-like columns whose value frequencies the discovery notebook lists, by table.
+VALUE_COUNT_COLUMNS = {
+    "shop_order_items": ["status"],
+    "shop_users": ["gender", "city", "state", "country", "traffic_source"],
+    "shop_inventory_items": [
+        "product_name",
+        "product_category",
+        "product_brand",
+        "product_department",
+        "product_distribution_center_id",
+    ],
+    "shop_orders": ["status", "gender"],
+}
+
+# Clickstream columns added to the distinct-count profile.
+EVENT_DISTINCT_COLUMNS = ["user_id", "session_id", "ip_address", "uri", "event_type"]
+
+# The five tables the discovery notebook profiles.
+PROFILED_TABLES = [
+    "shop_order_items",
+    "shop_users",
+    "shop_inventory_items",
+    "shop_distribution_centers",
+    "shop_orders",
+]
+
+
+def _source_tables(spark: SparkSession, tables_dir: str, names=None) -> dict[str, DataFrame]:
+    t = _tables(spark, tables_dir)
+    return {n: t.get(n) for n in (names or list(SOURCE_SCHEMAS))}
+
+
+def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.row_counts(_source_tables(spark, tables_dir))
+
+
+def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.null_counts(_source_tables(spark, tables_dir))
+
+
+def table_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.table_schema_report(_source_tables(spark, tables_dir))
+
+
+def audit_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.audit_constraints(_source_tables(spark, tables_dir))
+
+
+def column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return profiling.union_all(
+        [profiling.column_summary(t.get(n), n, spec) for n, spec in SUMMARY_SPECS.items()]
+    )
+
+
+def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return profiling.union_all(
+        [profiling.value_counts(t.get(n), n, cols) for n, cols in VALUE_COUNT_COLUMNS.items()]
+    )
+
+
+def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts, NULL counts, column summaries and value counts of the profiled tables, as one report."""
+    t = _tables(spark, tables_dir)
+    tables = {n: t.get(n) for n in PROFILED_TABLES}
+    no_time = F.lit(None).cast("timestamp_ntz")
+    rows = profiling.row_counts(tables).select(
+        F.lit("row_count").alias("report"), "table_name", F.lit(None).cast("string").alias("column_name"),
+        F.lit("count").alias("metric"), F.lit(False).alias("is_value"),
+        F.col("rows").cast("double").alias("number"), no_time.alias("time_value"),
+    )
+    nulls = profiling.null_counts(tables).select(
+        F.lit("null_count").alias("report"), "table_name", "column_name",
+        F.lit("null_values").alias("metric"), F.lit(False).alias("is_value"),
+        F.col("null_values").cast("double").alias("number"), no_time.alias("time_value"),
+    )
+    summaries = []
+    for n, spec in SUMMARY_SPECS.items():
+        if n not in tables:
+            continue
+        part = profiling.column_summary(tables[n], n, spec)
+        column_of = F.create_map(*[x for c, aggs in spec.items() for a in aggs
+                                   for x in (F.lit(profiling.metric_name(c, a)),
+                                             F.lit(None if c == "*" else c).cast("string"))])
+        summaries.append(part.select(
+            F.lit("summary").alias("report"), "table_name", column_of[F.col("metric")].alias("column_name"),
+            "metric", F.lit(False).alias("is_value"), "number", "time_value",
+        ))
+    values = []
+    for n, cols in VALUE_COUNT_COLUMNS.items():
+        if n not in tables:
+            continue
+        values.append(profiling.value_counts(tables[n], n, cols).select(
+            F.lit("value_count").alias("report"), "table_name", "column_name",
+            F.col("value").alias("metric"), F.lit(True).alias("is_value"),
+            F.col("count").cast("double").alias("number"), no_time.alias("time_value"),
+        ))
+    return profiling.union_all([rows, nulls, *summaries, *values])
+
+
+def duplicate_email_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.duplicate_email_accounts(_tables(spark, tables_dir).users)
+
+
+def missing_product_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.missing_product_attributes(_tables(spark, tables_dir).inventory_items)
+
+
+def approx_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    parts = []
+    for n, spec in SUMMARY_SPECS.items():
+        cols = [c for c, aggs in spec.items() if "count_distinct" in aggs]
+        if cols:
+            parts.append(profiling.approx_distinct(t.get(n), n, cols))
+    parts.append(profiling.approx_distinct(t.events, "shop_events", EVENT_DISTINCT_COLUMNS))
+    return profiling.union_all(parts)
+
+
+def events_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.events_profile(_tables(spark, tables_dir).events)
+
+
+def status_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return profiling.status_metrics(enrichment.distinct_items(t.order_items), "shop_order_items").unionByName(
+        profiling.status_metrics(t.orders, "shop_orders")
+    )
+
+
+def max_categories_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.max_categories_per_order(enrich_order_items(spark, tables_dir))
+
+
+def group_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Example spec: stock units per category with cost statistics and brand variety, for busy categories."""
+    t = _tables(spark, tables_dir)
+    return profiling.group_aggregate(
+        t.inventory_items,
+        "product_category",
+        {"*": ["count"], "cost": ["min", "max", "avg", "stddev"], "product_brand": ["count_distinct"]},
+        having=F.col("count") > 1,
+        order_by=[F.col("count").desc(), F.col("product_category").asc_nulls_last()],
+    )
+
+
+# Example of caller-written SQL: valid revenue and units per distribution centre and department.
+EXAMPLE_SQL = """
+SELECT dc.name AS distribution_center, ii.product_department AS department,
+       COUNT(*) AS units, CAST(SUM(oi.sale_price) AS DOUBLE) AS revenue
+FROM shop_order_items oi
+JOIN shop_inventory_items ii ON oi.inventory_item_id = ii.id
+JOIN shop_distribution_centers dc ON ii.product_distribution_center_id = dc.id
+WHERE oi.status IN ('Complete', 'Shipped', 'Processing')
+GROUP BY dc.name, ii.product_department
+"""
+
+
+def run_sql_query(spark: SparkSession, tables_dir: str, query: str = EXAMPLE_SQL) -> DataFrame:
+    return run_sql(spark, _tables(spark, tables_dir), query)
