@@ -39,3 +39,17 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     broadcast, so ``df`` is not shuffled.
     """
     return df.crossJoin(F.broadcast(one_row))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's reliable checkpoint folder and read it from there.
+
+    Used before algorithms that pass over the same input several times (exact
+    quantiles, clustering), so the upstream plan runs once and its lineage is cut.
+    The checkpoint folder is shared storage (``spark.checkpoint.dir``), so a lost
+    executor does not lose the data.
+    """
+    from shopsight.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -362,3 +362,77 @@ SELECT COALESCE(MAX(n), 0) AS max_categories,
        COUNT(*) FILTER (WHERE n = (SELECT MAX(n) FROM per_order)) AS orders_at_max
 FROM per_order
 """
+
+
+# ---------------------------------------------------------------- feature reports
+
+_MART_NUMERIC = [
+    "age", "days_to_activation", "active_days", "inactive_days", "avg_days_to_order", "std_days_to_order",
+    "n_orders", "avg_order_items", "max_order_items", "avg_item_value", "max_item_value", "avg_order_value",
+    "max_order_value", "n_categories", "fav_cat_purchases", "fav_cat_avg_item_value", "fav_cat_freq_strength",
+    "fav_cat_spending_strength",
+]
+
+
+def _describe(source: str, column: str, extra: str = "", where: str = "") -> str:
+    c = f"CAST({column} AS DOUBLE)"
+    return (f"SELECT {extra}'{column}' AS column_name, COUNT({c}) AS count, AVG({c}) AS mean,"
+            f" STDDEV_SAMP({c}) AS std, MIN({c}) AS min, QUANTILE_CONT({c}, 0.25) AS p25,"
+            f" QUANTILE_CONT({c}, 0.5) AS p50, QUANTILE_CONT({c}, 0.75) AS p75, MAX({c}) AS max"
+            f" FROM {source}{where}")
+
+
+DESCRIBE_FEATURES = _WITH + _union([_describe("mart", c) for c in _MART_NUMERIC])
+
+_EXPLORATION = [
+    "n_orders", "avg_days_to_order", "avg_order_items", "max_order_items", "avg_item_value", "max_item_value",
+    "n_categories", "fav_cat_purchases", "fav_cat_freq_strength", "fav_cat_spending_strength",
+]
+
+FEATURE_CORRELATION = _WITH + _union([
+    f"SELECT '{x}' AS feature_x, '{y}' AS feature_y,"
+    f" COUNT(*) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL) AS pairs,"
+    + (f" CASE WHEN STDDEV_SAMP(CAST({x} AS DOUBLE)) > 0 THEN 1.0 END AS correlation" if x == y else
+       f" CASE WHEN COUNT(*) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL) >= 2"
+       f" AND VAR_POP(CASE WHEN {y} IS NOT NULL THEN CAST({x} AS DOUBLE) END) > 0"
+       f" AND VAR_POP(CASE WHEN {x} IS NOT NULL THEN CAST({y} AS DOUBLE) END) > 0"
+       f" THEN CORR(CAST({y} AS DOUBLE), CAST({x} AS DOUBLE)) END AS correlation")
+    + " FROM mart WHERE n_orders > 1"
+    for x in _EXPLORATION for y in _EXPLORATION
+])
+
+CATEGORY_COUNT_CUMULATIVE = _WITH + """,
+counts AS (
+  SELECT 'fav_cat_purchases' AS measure, CAST(fav_cat_purchases AS DOUBLE) AS value, COUNT(*) AS customers
+  FROM mart WHERE n_orders > 1 AND fav_cat_purchases IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'n_categories', CAST(n_categories AS DOUBLE), COUNT(*)
+  FROM mart WHERE n_orders > 1 AND n_categories IS NOT NULL GROUP BY 2
+)
+SELECT measure, value, customers,
+       SUM(customers) OVER (PARTITION BY measure ORDER BY value) AS cumulative_count,
+       SUM(customers) OVER (PARTITION BY measure ORDER BY value) / SUM(customers) OVER (PARTITION BY measure)
+         AS cumulative_share
+FROM counts
+"""
+
+_RHYTHM = ["active_days", "inactive_days", "n_orders", "avg_days_to_order", "std_days_to_order"]
+_RHYTHM_SOURCE = ("(SELECT active_days, churn_inactive_days AS inactive_days, n_orders, avg_days_to_order,"
+                  " std_days_to_order FROM status WHERE n_orders >= {t}) s")
+
+BUYER_RHYTHM_BY_THRESHOLD = _WITH + _union([
+    _describe(_RHYTHM_SOURCE.format(t=t), c, extra=f"{t} AS min_orders, ")
+    for t in (2, 3, 5) for c in _RHYTHM
+])
+
+FAVOURITE_MISMATCH = _WITH + """,
+spent AS (SELECT email, product_category AS most_spent FROM ranked WHERE rn = 1),
+bought AS (
+  SELECT email, product_category AS most_bought FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY email ORDER BY items DESC, spend_dec DESC NULLS FIRST,
+                                 product_category ASC NULLS LAST) AS rb
+    FROM cats) WHERE rb = 1
+)
+SELECT b.email, b.most_bought, s.most_spent FROM bought b JOIN spent s ON s.email = b.email
+WHERE b.most_bought IS DISTINCT FROM s.most_spent
+"""

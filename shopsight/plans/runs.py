@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.operators import audit, churn, customers, enrichment, profiling
+from shopsight.operators import audit, churn, customers, enrichment, profiling, reports
 from shopsight.sources.sql import run_sql
 from shopsight.sources.tables import SOURCE_SCHEMAS, ShopTables
 
@@ -322,3 +322,45 @@ GROUP BY dc.name, ii.product_department
 
 def run_sql_query(spark: SparkSession, tables_dir: str, query: str = EXAMPLE_SQL) -> DataFrame:
     return run_sql(spark, _tables(spark, tables_dir), query)
+
+
+# ---------------------------------------------------------------- feature reports
+
+
+def flagged_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer mart without history, with churn status against the latest order time."""
+    return churn.flag_churn(customer_mart(spark, tables_dir, include_history=False))
+
+
+def describe_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.describe_features(customer_mart(spark, tables_dir, include_history=False))
+
+
+def approx_describe_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.describe_features(customer_mart(spark, tables_dir, include_history=False), exact=False)
+
+
+def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.feature_correlation(customer_mart(spark, tables_dir, include_history=False))
+
+
+def feature_histograms(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
+    return reports.feature_histograms(customer_mart(spark, tables_dir, include_history=False), bins)
+
+
+def feature_density_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.feature_density_2d(flagged_mart(spark, tables_dir))
+
+
+def category_count_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.category_count_cumulative(customer_mart(spark, tables_dir, include_history=False))
+
+
+def buyer_rhythm_by_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.buyer_rhythm_by_threshold(flagged_mart(spark, tables_dir))
+
+
+def favourite_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    items = customers.stocked_customer_items(t.order_items, t.users, t.inventory_items, t.distribution_centers)
+    return reports.favourite_mismatch(customers.category_totals(items))
