@@ -29,6 +29,20 @@ from pyspark.sql import functions as F
 from shopsight.functions.sizing import broadcast_if_small, materialize
 
 DEFAULT_ACCURACY = 10_000
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating NULL as an ordinary key value; the keys appear once, from ``left``."""
+    keys = list(keys)
+    renamed = right.select(*[F.col(c).alias(f"_rk_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_rk_{k}"])
+        cond = term if cond is None else cond & term
+    joined = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return joined
+    return joined.drop(*[f"_rk_{k}" for k in keys])
 QUARTILES = (0.25, 0.5, 0.75)
 DESCRIBE_COLUMNS = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
 
@@ -76,7 +90,7 @@ def exact_quantiles(
 
     small_groups = broadcast_if_small(stats.where(is_small).select(*group_cols))
     small = (
-        long.join(small_groups, group_cols, "left_semi")
+        join_on_keys(long, small_groups, group_cols, "left_semi")
         .groupBy(*group_cols)
         .agg(F.percentile(value, probs).alias("_q"))
         .select(*group_cols, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
@@ -104,7 +118,7 @@ def exact_quantiles(
     )
     below = F.lit(float("-inf"))
     candidates = (
-        long.join(broadcast_if_small(bounds), group_cols, "inner")
+        join_on_keys(long, broadcast_if_small(bounds), group_cols, "inner")
         .where(F.col(value) <= F.col("_hi"))
         .select(*group_cols, "_qi", "_r0", "_r1", "_frac",
                 F.when(F.col(value) < F.col("_lo"), below).otherwise(F.col(value)).alias("_v"))
@@ -130,7 +144,7 @@ def exact_quantiles(
     if not extra_aggs:
         return quantiles
     extra = stats.drop("_n", "_b")
-    return extra.join(quantiles, group_cols, "left")
+    return join_on_keys(extra, quantiles, group_cols, "left")
 
 
 def approx_quantiles(
@@ -185,7 +199,7 @@ def describe_long(
         out = agg.select(*group_cols, *[c for c in agg.columns if c not in group_cols and c != "_q"],
                          *[F.col("_q")[i].alias(f"q{i}") for i in range(len(QUARTILES))])
     if all_groups is not None:
-        out = all_groups.select(*group_cols).join(out, group_cols, "left")
+        out = join_on_keys(all_groups.select(*group_cols), out, group_cols, "left")
     return out.select(
         *group_cols,
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),

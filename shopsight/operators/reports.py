@@ -135,7 +135,7 @@ def buyer_rhythm_by_threshold(
     # Each customer row is repeated once per threshold it meets (at most len(thresholds) times).
     tagged = long.join(F.broadcast(levels), F.col("_orders") >= F.col("min_orders"), "inner").drop("_orders")
     tagged = materialize(tagged)
-    groups = levels.crossJoin(spark.createDataFrame([(c,) for c in columns], "column_name string"))
+    groups = levels.select("min_orders", F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
     return stats.describe_long(tagged, ["min_orders", "column_name"], all_groups=groups)
 
 
@@ -153,3 +153,90 @@ def favourite_mismatch(categories: DataFrame) -> DataFrame:
     per_email = categories.groupBy("email").agg(most_bought.alias("mb"), most_spent.alias("ms"))
     out = per_email.select("email", F.col("mb.e").alias("most_bought"), F.col("ms.d").alias("most_spent"))
     return out.where(~F.col("most_bought").eqNullSafe(F.col("most_spent")))
+
+
+# ---------------------------------------------------------------- segments
+
+SEGMENT_DIMENSIONS = ["loyalty_segment", "order_value_segment", "lifetime_status"]
+CLUSTER_PROFILE_COLUMNS = ["n_orders", "avg_days_to_order", "std_days_to_order"]
+
+
+def segment_sizes(customers: DataFrame, dimensions: Sequence[str] = SEGMENT_DIMENSIONS) -> DataFrame:
+    """Customers per value of each segment column (NULL is its own segment), in one grouped count."""
+    pairs = customers.select(
+        F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("segment"))
+                            for d in dimensions])).alias("p")
+    ).select("p.*")
+    return pairs.groupBy("dimension", "segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def segment_spend(segmented: DataFrame) -> DataFrame:
+    """Describe total spend (n_orders x avg_order_value) of repeat buyers per segment pair."""
+    keys = ["loyalty_segment", "order_value_segment"]
+    buyers = repeat_buyers(segmented).select(
+        *keys, (F.col("n_orders") * F.col("avg_order_value")).alias("value")
+    )
+    groups = buyers.select(*keys).distinct()
+    long = materialize(buyers.where(F.col("value").isNotNull()))
+    return stats.describe_long(long, keys, all_groups=groups)
+
+
+def established_segment_spend(spend: DataFrame) -> DataFrame:
+    """Segment pairs whose loyalty segment does not start with 'New' (NULL segments dropped)."""
+    return spend.where(~F.col("loyalty_segment").startswith("New"))
+
+
+def top_segment_pairs(spend: DataFrame, k: int = 10) -> DataFrame:
+    """The k largest segment pairs by buyer count, then mean spend (the table has one row per pair)."""
+    order = [
+        F.col("count").desc(),
+        F.col("mean").desc_nulls_last(),
+        F.col("loyalty_segment").asc_nulls_last(),
+        F.col("order_value_segment").asc_nulls_last(),
+    ]
+    top = spend.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "loyalty_segment",
+        "order_value_segment",
+        "count",
+        "mean",
+    )
+
+
+def churn_by_segment(customers: DataFrame) -> DataFrame:
+    """Customers per (loyalty segment, lifetime status) and their share of the loyalty segment."""
+    pairs = customers.groupBy("loyalty_segment", "lifetime_status").agg(F.count(F.lit(1)).alias("customers"))
+    # One row per pair: a handful of segments times three statuses.
+    per_segment = Window.partitionBy("loyalty_segment")
+    return pairs.select(
+        "loyalty_segment",
+        "lifetime_status",
+        "customers",
+        (F.col("customers") / F.sum("customers").over(per_segment)).alias("churn_share"),
+    )
+
+
+def cluster_profile(points: DataFrame, columns: Sequence[str] = CLUSTER_PROFILE_COLUMNS) -> DataFrame:
+    """Describe order count, average gap and gap spread within each cluster of ``points``."""
+    long = materialize(stats.to_long(points, list(columns), keep=["cluster"]))
+    groups = points.select("cluster").distinct().select(
+        "cluster", F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name")
+    )
+    return stats.describe_long(long, ["cluster", "column_name"], all_groups=groups)
+
+
+def cluster_histograms(points: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
+    """Per (cluster, feature) histogram over the cluster's own range, with cluster and overall statistics."""
+    long = materialize(stats.to_long(points, list(columns), keep=["cluster"]))
+    hist = stats.histogram(long, ["cluster", "column_name"], bins)
+    per_cluster = long.groupBy("cluster", "column_name").agg(F.avg("value").alias("cluster_mean"))
+    overall = long.groupBy("column_name").agg(
+        F.avg("value").alias("overall_mean"), F.min("value").alias("overall_min"), F.max("value").alias("overall_max")
+    )
+    return (
+        hist.join(per_cluster, ["cluster", "column_name"], "left")
+        .join(F.broadcast(overall), ["column_name"], "left")
+        .select("cluster", "column_name", "bin", "lower", "upper", "count", "cluster_mean", "overall_mean",
+                "overall_min", "overall_max")
+    )

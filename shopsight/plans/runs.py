@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.operators import audit, churn, customers, enrichment, profiling, reports
+from shopsight.operators import audit, churn, customers, enrichment, kmodes, profiling, reports
+from shopsight.operators import segmentation as seg
+from shopsight.operators import silhouette as sil
+from shopsight.session import checkpoint_root, scratch_path
+from shopsight.sources import model_store
 from shopsight.sources.sql import run_sql
 from shopsight.sources.tables import SOURCE_SCHEMAS, ShopTables
 
@@ -364,3 +368,171 @@ def favourite_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     items = customers.stocked_customer_items(t.order_items, t.users, t.inventory_items, t.distribution_centers)
     return reports.favourite_mismatch(customers.category_totals(items))
+
+
+# ---------------------------------------------------------------- segmentation
+
+# Fitted models per (application, tables folder).  Fits are deterministic for a
+# given input and seed, and only their parameters (quartiles, components and
+# centres) are kept, so several reports over one folder share one fit.
+_FITTED: dict[tuple[str, str], tuple[seg.SegmentModel, seg.SegmentModel]] = {}
+
+
+def model_root(spark: SparkSession) -> str:
+    """Where models are stored by name: a folder under the shared checkpoint location."""
+    return f"{checkpoint_root(spark)}/shopsight/models"
+
+
+def fitted_models(spark: SparkSession, tables_dir: str) -> tuple[seg.SegmentModel, seg.SegmentModel]:
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _FITTED:
+        mart = customer_mart(spark, tables_dir, include_history=False)
+        _FITTED[key] = (seg.fit_loyalty_model(mart), seg.fit_order_value_model(mart))
+    return _FITTED[key]
+
+
+def segmented_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer mart (no history) with both segments and churn status."""
+    loyalty, order_value = fitted_models(spark, tables_dir)
+    return seg.segment_customers(flagged_mart(spark, tables_dir), loyalty, order_value)
+
+
+def robust_scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    mart = customer_mart(spark, tables_dir, include_history=False)
+    features = seg.LOYALTY_FEATURES + seg.ORDER_VALUE_FEATURES
+    buyers = seg.repeat_buyers(mart).select("id", *features)
+    medians, iqrs = seg.fit_robust_scaler(buyers, features)
+    scaled = seg.scale_columns(features, medians, iqrs)
+    return buyers.select("id", *[c.alias(f) for c, f in zip(scaled, features)])
+
+
+def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    mart = customer_mart(spark, tables_dir, include_history=False)
+    scaled, _medians, _iqrs = seg.scaled_training(mart, seg.ORDER_VALUE_FEATURES)
+    cols = [f"s{j}" for j in range(len(seg.ORDER_VALUE_FEATURES))]
+    mean, comps, _values, rank = seg.fit_pca(scaled, cols)
+    proj = seg.project_columns([F.col(c) for c in cols], mean, comps[:3])
+    return scaled.select(
+        "id", F.lit(rank).alias("rank"),
+        *[(p if j < rank else F.lit(None).cast("double")).alias(f"pc{j + 1}") for j, p in enumerate(proj)],
+    )
+
+
+def fit_loyalty_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    loyalty, _ = fitted_models(spark, tables_dir)
+    model_store.save_model(spark, loyalty, model_root(spark))
+    return seg.model_table(loyalty, spark)
+
+
+def fit_order_value_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, order_value = fitted_models(spark, tables_dir)
+    model_store.save_model(spark, order_value, model_root(spark))
+    return seg.model_table(order_value, spark)
+
+
+def loyalty_kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    train, cols, _model = seg.loyalty_training(customer_mart(spark, tables_dir, include_history=False))
+    return seg.kmeans_sweep(train, cols)
+
+
+def order_value_kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    train, cols, _model, _comps, _rank = seg.order_value_training(
+        customer_mart(spark, tables_dir, include_history=False)
+    )
+    return seg.kmeans_sweep(train, cols)
+
+
+def loyalty_points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    """Repeat buyers with both loyalty features, in model space, with their loyalty cluster."""
+    loyalty, _ = fitted_models(spark, tables_dir)
+    mart = customer_mart(spark, tables_dir, include_history=False)
+    buyers = seg.repeat_buyers(mart).where(F.col("n_orders").isNotNull() & F.col("avg_days_to_order").isNotNull())
+    space = seg.model_space(loyalty)
+    cols = [f"x{j}" for j in range(len(space))]
+    pts = buyers.select("id", *[F.col(f) for f in seg.LOYALTY_FEATURES], "std_days_to_order",
+                        *[c.alias(n) for c, n in zip(space, cols)])
+    return pts.withColumn("cluster", seg.nearest_centre([F.col(c) for c in cols], loyalty.centres)), cols
+
+
+def silhouette_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pts, cols = loyalty_points(spark, tables_dir)
+    return sil.exact_silhouette(pts, cols, "cluster")
+
+
+def silhouette_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pts, cols = loyalty_points(spark, tables_dir)
+    return sil.sampled_silhouette(pts, cols, "cluster")
+
+
+def model_roundtrip_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save both models with their label maps, read them back by name, and compare assignments."""
+    loyalty, order_value = fitted_models(spark, tables_dir)
+    root = scratch_path(spark, "models")
+    mart = customer_mart(spark, tables_dir, include_history=False)
+    rows = []
+    for model in (loyalty, order_value):
+        model_store.save_model(spark, model, root)
+        loaded = model_store.load_model(spark, model.name, root)
+        train = seg.repeat_buyers(mart)
+        for f in model.features:
+            train = train.where(F.col(f).isNotNull())
+        fresh = train.select(
+            seg.nearest_centre(seg.model_space(model), model.centres).alias("a"),
+            seg.nearest_centre(seg.model_space(loaded), loaded.centres).alias("b"),
+        )
+        counts = fresh.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("a").eqNullSafe(F.col("b"))).alias("ok"))
+        rows.append((model, loaded, counts))
+    out = None
+    for model, loaded, counts in rows:
+        part = counts.select(
+            F.lit(model.name).alias("model"),
+            F.col("n").alias("training_rows"),
+            F.col("ok").alias("agreeing"),
+            (F.col("ok") == F.col("n")).alias("all_agree"),
+            F.lit(loaded.labels == model.labels).alias("labels_restored"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def kmodes_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    mart = customer_mart(spark, tables_dir, include_history=False)
+    return kmodes.kmodes_sweep(seg.repeat_buyers(mart))
+
+
+def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    loyalty, order_value = fitted_models(spark, tables_dir)
+    mart = customer_mart(spark, tables_dir, include_history=False)
+    return seg.segment_customers(mart, loyalty, order_value).select(
+        "id", "n_orders", "loyalty_segment", "order_value_segment"
+    )
+
+
+def segment_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.segment_sizes(segmented_mart(spark, tables_dir))
+
+
+def segment_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.segment_spend(segmented_mart(spark, tables_dir))
+
+
+def established_segment_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.established_segment_spend(segment_spend(spark, tables_dir))
+
+
+def top_segment_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_segment_pairs(segment_spend(spark, tables_dir))
+
+
+def churn_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.churn_by_segment(segmented_mart(spark, tables_dir))
+
+
+def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pts, _cols = loyalty_points(spark, tables_dir)
+    return reports.cluster_profile(pts)
+
+
+def cluster_histograms(spark: SparkSession, tables_dir: str, bins: int = 20) -> DataFrame:
+    pts, _cols = loyalty_points(spark, tables_dir)
+    return reports.cluster_histograms(pts, seg.LOYALTY_FEATURES, bins)
