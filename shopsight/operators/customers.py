@@ -354,9 +354,12 @@ def customer_features(
     latest_order_clock: bool = False,
     include_history: bool = True,
     hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
+    keep_email: bool = False,
 ) -> DataFrame:
     """Build the customer mart, one row per distinct e-mail, keyed by the surviving account id.
 
+    ``keep_email`` adds the e-mail as a leading column, for merging by customer.
+
     ``inactive_days`` counts whole days from the last order to ``as_of`` (wall
     clock when None).  With ``latest_order_clock`` the clock is the latest order
     time over all customers, attached as a one-row broadcast.
@@ -390,8 +393,9 @@ def customer_features(
         days_truncated("last_order_timestamp", clock_col).alias("inactive_days"),
     )
     return mart.select(
+        *(["email"] if keep_email else []),
         *[
             F.coalesce(F.col("n_orders"), F.lit(0)).alias("n_orders") if c == "n_orders" else F.col(c)
             for c in FEATURE_COLUMNS
-        ]
+        ],
     )

@@ -15,7 +15,9 @@ from shopsight.operators import audit, churn, customers, enrichment, kmodes, pro
 from shopsight.operators import segmentation as seg
 from shopsight.operators import silhouette as sil
 from shopsight.session import checkpoint_root, scratch_path
-from shopsight.sources import model_store
+from shopsight.plans import jobs, publish
+from shopsight.sources import csv_files, model_store
+from shopsight.sources.tables import CUSTOMER_FEATURES, USERS_ENRICHED
 from shopsight.sources.sql import run_sql
 from shopsight.sources.tables import SOURCE_SCHEMAS, ShopTables
 
@@ -536,3 +538,79 @@ def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_histograms(spark: SparkSession, tables_dir: str, bins: int = 20) -> DataFrame:
     pts, _cols = loyalty_points(spark, tables_dir)
     return reports.cluster_histograms(pts, seg.LOYALTY_FEATURES, bins)
+
+
+# ---------------------------------------------------------------- CSV deliveries
+
+
+def load_users_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    loaded, _bad = csv_files.load_kind(_tables(spark, tables_dir).csv_lines, "users")
+    return loaded
+
+
+def load_order_items_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    loaded, _bad = csv_files.load_kind(_tables(spark, tables_dir).csv_lines, "order_items")
+    return loaded
+
+
+def csv_file_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_files.file_status(_tables(spark, tables_dir).csv_lines)
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def stored_models(spark: SparkSession, tables_dir: str) -> tuple[seg.SegmentModel, seg.SegmentModel]:
+    """Both segmentation models as a scoring job sees them: stored by name, then loaded back."""
+    loyalty, order_value = fitted_models(spark, tables_dir)
+    root = model_root(spark)
+    model_store.save_model(spark, loyalty, root)
+    model_store.save_model(spark, order_value, root)
+    return model_store.load_model(spark, "loyalty", root), model_store.load_model(spark, "order_value", root)
+
+
+def customer_marts_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild both marts into a fresh output folder and return the published customer mart."""
+    loyalty, order_value = stored_models(spark, tables_dir)
+    out = scratch_path(spark, "marts")
+    _items, mart_path = jobs.customer_marts_refresh(_tables(spark, tables_dir), out, loyalty, order_value)
+    return spark.read.schema(USERS_ENRICHED).parquet(mart_path)
+
+
+def segment_and_flag_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the customer mart, then score and flag it in one pass into a new location."""
+    loyalty, order_value = stored_models(spark, tables_dir)
+    out = scratch_path(spark, "marts")
+    stored_path = publish.publish(customer_mart(spark, tables_dir), f"{out}/{jobs.CUSTOMER_MART}")
+    scored_path = jobs.segment_and_flag_customers(spark, stored_path, f"{out}/{jobs.CUSTOMER_MART}_scored",
+                                                  loyalty, order_value)
+    return spark.read.parquet(scored_path).select(
+        "id", "loyalty_segment", "order_value_segment", "inactive_days", "lifetime_status"
+    )
+
+
+def export_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the item mart, the finished customer mart and the orders table as CSV folders."""
+    loyalty, order_value = stored_models(spark, tables_dir)
+    t = _tables(spark, tables_dir)
+    out = scratch_path(spark, "marts")
+    item_path, mart_path = jobs.customer_marts_refresh(t, out, loyalty, order_value)
+    datasets = {
+        "order_items_enriched": spark.read.parquet(item_path),
+        "users_enriched": spark.read.parquet(mart_path),
+        "orders": t.orders,
+    }
+    return jobs.export_dashboard(datasets, scratch_path(spark, "export"))
+
+
+UPSERT_CUTOFF = "2024-01-01 00:00:00"
+
+
+def incremental_customer_upsert(spark: SparkSession, tables_dir: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
+    """Mart built before the cutoff, then merged with everything after it, clocked at the latest order."""
+    t = _tables(spark, tables_dir)
+    full = customers.customer_features(t.users, t.order_items, t.inventory_items, t.distribution_centers,
+                                       include_history=False)
+    as_of = full.agg(F.max("last_order_timestamp")).collect()[0][0]
+    path = jobs.incremental_customer_upsert(t, scratch_path(spark, "upsert"), cutoff, as_of)
+    return spark.read.parquet(path).select(*CUSTOMER_FEATURES.fieldNames())
