@@ -436,3 +436,14 @@ bought AS (
 SELECT b.email, b.most_bought, s.most_spent FROM bought b JOIN spent s ON s.email = b.email
 WHERE b.most_bought IS DISTINCT FROM s.most_spent
 """
+
+STREAM_STATUS_COUNTS = """
+SELECT status, COUNT(*) AS count, COUNT(*) / SUM(COUNT(*)) OVER () AS share
+FROM (SELECT DISTINCT * FROM shop_order_items) GROUP BY status
+"""
+
+STREAM_EVENT_INGEST = """
+SELECT DISTINCT id, CAST(user_id AS BIGINT) AS user_id, sequence_number, session_id, created_at, ip_address,
+       city, state, postal_code, browser, traffic_source, uri, event_type
+FROM shop_events
+"""

@@ -18,6 +18,7 @@ from shopsight.session import checkpoint_root, scratch_path
 from shopsight.plans import jobs, publish
 from shopsight.sources import csv_files, model_store
 from shopsight.sources.tables import CUSTOMER_FEATURES, USERS_ENRICHED
+from shopsight.streaming import jobs as streams
 from shopsight.sources.sql import run_sql
 from shopsight.sources.tables import SOURCE_SCHEMAS, ShopTables
 
@@ -614,3 +615,49 @@ def incremental_customer_upsert(spark: SparkSession, tables_dir: str, cutoff: st
     as_of = full.agg(F.max("last_order_timestamp")).collect()[0][0]
     path = jobs.incremental_customer_upsert(t, scratch_path(spark, "upsert"), cutoff, as_of)
     return spark.read.parquet(path).select(*CUSTOMER_FEATURES.fieldNames())
+
+
+# ---------------------------------------------------------------- streams
+# Each runs its stream over the table file until caught up (availableNow), then
+# returns the sink table.  The checkpoint lets a stopped run resume.
+
+
+def stream_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    streams.use_rocksdb_state(spark)
+    source, base = streams.table_files(tables_dir, "shop_events")
+    work = scratch_path(spark, "stream-events")
+    query = streams.ingest_events(streams.read_stream(spark, source, "shop_events", base), f"{work}/events",
+                                  f"{work}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/events")
+
+
+def stream_enrich_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    streams.use_rocksdb_state(spark)
+    t = _tables(spark, tables_dir)
+    source, base = streams.table_files(tables_dir, "shop_order_items")
+    work = scratch_path(spark, "stream-items")
+    enriched = streams.enrich_items_stream(streams.read_stream(spark, source, "shop_order_items", base),
+                                           t.inventory_items, t.distribution_centers, t.users)
+    streams.start_append(enriched, f"{work}/items", f"{work}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{work}/items")
+
+
+def stream_customer_order_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    source, base = streams.table_files(tables_dir, "shop_order_items")
+    work = scratch_path(spark, "stream-stats")
+    query = streams.customer_stats_stream(streams.read_stream(spark, source, "shop_order_items", base), t.users,
+                                          f"{work}/item_log", f"{work}/stats", f"{work}/checkpoint")
+    query.awaitTermination()
+    return publish.read_current(spark, f"{work}/stats")
+
+
+def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    streams.use_rocksdb_state(spark)
+    source, base = streams.table_files(tables_dir, "shop_order_items")
+    work = scratch_path(spark, "stream-status")
+    query = streams.status_counts_stream(streams.read_stream(spark, source, "shop_order_items", base),
+                                         f"{work}/counts", f"{work}/checkpoint")
+    query.awaitTermination()
+    return publish.read_current(spark, f"{work}/counts")
