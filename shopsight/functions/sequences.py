@@ -6,8 +6,9 @@ share of all orders, and that task then sorts all of them alone.
 
 ``with_previous`` splits only the oversized groups.  It counts rows per group
 (a partial aggregate, so the counting shuffle carries one row per group and
-map task), and for groups above ``hot_group_rows`` it adds a time bucket to
-the window's partition key.  The first row of each bucket then takes its
+map task); when no group exceeds ``hot_group_rows`` it uses the plain window.
+Otherwise, for groups above ``hot_group_rows`` it adds a time bucket to the
+window's partition key.  The first row of each bucket then takes its
 predecessor from the last row of the previous non-empty bucket.  That lookup
 table has one row per (hot group, bucket), so its size is bounded by the
 number of hot groups times the number of buckets in the time range.  Ordinary
@@ -52,6 +53,10 @@ def with_previous(
     keys, order_cols, carry = list(keys), list(order_cols), list(carry)
     sizes = df.groupBy(*keys).count()
     hot = sizes.where(F.col("count") > F.lit(hot_group_rows)).select(*keys, F.lit(True).alias("_hot"))
+    if hot.limit(1).count() == 0:
+        # No oversized group: one window partition per group is balanced enough.
+        plain = Window.partitionBy(*keys).orderBy(*order_cols)
+        return df.select(*df.columns, *[F.lag(c).over(plain).alias(f"{prefix}{c}") for c in carry])
     # At most (rows / hot_group_rows) groups can be hot, so this side stays small.
     marked = (
         df.join(F.broadcast(hot), keys, "left")

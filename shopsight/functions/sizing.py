@@ -42,14 +42,16 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the session's reliable checkpoint folder and read it from there.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it from there.
 
-    Used before algorithms that pass over the same input several times (exact
-    quantiles, clustering), so the upstream plan runs once and its lineage is cut.
-    The checkpoint folder is shared storage (``spark.checkpoint.dir``), so a lost
-    executor does not lose the data.
+    Used before work that passes over the same input several times (exact
+    quantiles, clustering, the mart's three aggregates), so the upstream plan
+    runs once and its lineage is cut.  The folder is shared storage named by
+    ``spark.checkpoint.dir``, so a lost executor does not lose the data, and
+    later reads get Parquet column pruning and filter pushdown.
     """
-    from shopsight.session import checkpoint_root
+    from shopsight.session import scratch_path
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

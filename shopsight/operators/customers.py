@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsight.functions.sizing import attach_scalars
+from shopsight.functions.sizing import attach_scalars, materialize
 from shopsight.functions.expressions import (
     days_truncated,
     is_valid_status,
@@ -28,6 +28,19 @@ from shopsight.functions.sequences import DEFAULT_HOT_GROUP_ROWS, hour_bucket, w
 from shopsight.operators.enrichment import distinct_items, with_stock
 from shopsight.sources.tables import HISTORY_ITEM
 
+# Item columns the customer mart reads.
+MART_ITEM_COLUMNS = [
+    "email",
+    "id",
+    "order_id",
+    "created_at",
+    "sale_price",
+    "product_category",
+    "product_department",
+    "product_brand",
+    "product_name",
+]
+
 IDENTITY_COLUMNS = ["id", "age", "gender", "country", "city", "traffic_source", "created_at"]
 
 ORDER_STATS_COLUMNS = [
@@ -364,8 +377,12 @@ def customer_features(
     clock when None).  With ``latest_order_clock`` the clock is the latest order
     time over all customers, attached as a one-row broadcast.
     """
-    items = stocked_customer_items(order_items, users, inventory_items, distribution_centers)
-    stats = order_stats(with_order_gaps(order_totals(items), hot_group_rows))
+    # The valid, stocked items feed three aggregates (orders, categories, history);
+    # storing them once keeps the dedup and join shuffles from running three times.
+    items = materialize(
+        stocked_customer_items(order_items, users, inventory_items, distribution_centers).select(*MART_ITEM_COLUMNS)
+    )
+    stats = materialize(order_stats(with_order_gaps(order_totals(items), hot_group_rows)))
     cats = category_stats(category_totals(items), stats)
     mart = (
         customer_identity(users)

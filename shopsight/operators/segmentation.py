@@ -452,21 +452,28 @@ def kmeans_sweep(
     ks: Sequence[int] = tuple(range(2, 21)),
     seed: int = SEED,
     silhouette: bool = True,
+    parallel_fits: int = 4,
 ) -> DataFrame:
     """Fit k-means for each k and report centres (sorted), inertia and silhouette of the assignment.
 
     Each fit runs on the cluster; only k centres and two numbers per k reach the
-    driver.  The silhouettes of all k are computed together in one pass over
-    the distance blocks.
+    driver.  Up to ``parallel_fits`` fits are submitted at once from driver
+    threads, so small fits share the executors instead of waiting in line.  The
+    silhouettes of all k are computed together in one pass over the distance blocks.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from shopsight.operators import silhouette as sil
 
     spark = train.sparkSession
     coords = [F.col(c) for c in cols]
-    fits = []
-    for k in ks:
+
+    def one(k: int):
         centres, _sizes, inertia = fit_kmeans(train, cols, k, seed)
-        fits.append((int(k), sorted_centres(centres), float(inertia)))
+        return int(k), sorted_centres(centres), float(inertia)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        fits = list(pool.map(one, ks))
     scores = [None] * len(fits)
     if silhouette:
         labelled = train.select(*coords, *[nearest_centre(coords, c).alias(f"_k{k}") for k, c, _ in fits])

@@ -19,6 +19,7 @@ from shopsight.plans import jobs, publish
 from shopsight.sources import csv_files, model_store
 from shopsight.sources.tables import CUSTOMER_FEATURES, USERS_ENRICHED
 from shopsight.streaming import jobs as streams
+from shopsight.functions.sizing import materialize
 from shopsight.sources.sql import run_sql
 from shopsight.sources.tables import SOURCE_SCHEMAS, ShopTables
 
@@ -28,16 +29,20 @@ def _tables(spark: SparkSession, tables_dir: str) -> ShopTables:
 
 
 def customer_mart(spark: SparkSession, tables_dir: str, include_history: bool = True) -> DataFrame:
-    """The customer mart with inactivity measured to the latest order time."""
+    """The customer mart with inactivity measured to the latest order time.
+
+    The mart (one row per customer) is stored once in the shared checkpoint
+    folder, so the reports that read it several times do not rebuild it.
+    """
     t = _tables(spark, tables_dir)
-    return customers.customer_features(
+    return materialize(customers.customer_features(
         t.users,
         t.order_items,
         t.inventory_items,
         t.distribution_centers,
         latest_order_clock=True,
         include_history=include_history,
-    )
+    ))
 
 
 # ---------------------------------------------------------------- marts
