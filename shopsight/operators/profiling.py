@@ -195,9 +195,22 @@ def missing_product_attributes(inventory_items: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct(df: DataFrame, table_name: str, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates for many columns in one scan, no Expand of the rows."""
-    agg = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns])
+def _sketch_input(df: DataFrame, column: str) -> Column:
+    """Integers and strings are sketched as they are; other types by their exact text form."""
+    dtype = dict(df.dtypes)[column]
+    c = F.col(column)
+    return c if dtype in ("int", "bigint", "string", "binary") else c.cast("string")
+
+
+def approx_distinct(df: DataFrame, table_name: str, columns: Sequence[str], lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog distinct estimates for many columns in one scan, without expanding the rows.
+
+    Uses Spark's DataSketches HLL aggregate: ``lg_config_k`` = 14 keeps 2^14
+    buckets per column (relative standard error about 0.8%), and partial
+    sketches are merged across tasks, so memory does not grow with the data.
+    """
+    agg = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_config_k)).alias(c)
+                   for c in columns])
     entries = [
         F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
                  F.col(c).alias("distinct_estimate"))
