@@ -76,10 +76,11 @@ def filled_product_name(
 def is_valid_status(status: str | Column) -> Column:
     """True for an item that counts as a purchase: status present and not cancelled or returned.
 
-    NULL status gives false, never NULL, so the predicate can be negated safely.
+    NULL status gives false, never NULL (FALSE AND NULL is FALSE), so the predicate can
+    be negated safely; written this way it is pushed down to the Parquet scan.
     """
     col = _col(status)
-    return F.coalesce(col.isNotNull() & ~col.isin(*INVALID_STATUSES), F.lit(False))
+    return col.isNotNull() & ~col.isin(*INVALID_STATUSES)
 
 
 def nan_to_null(c: str | Column) -> Column:
