@@ -82,7 +82,3 @@ def is_valid_status(status: str | Column) -> Column:
     col = _col(status)
     return col.isNotNull() & ~col.isin(*INVALID_STATUSES)
 
-
-def nan_to_null(c: str | Column) -> Column:
-    col = _col(c)
-    return F.when(F.isnan(col), F.lit(None)).otherwise(col)

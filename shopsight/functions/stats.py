@@ -44,7 +44,6 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
         return joined
     return joined.drop(*[f"_rk_{k}" for k in keys])
 QUARTILES = (0.25, 0.5, 0.75)
-DESCRIBE_COLUMNS = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
 
 
 def to_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), drop_nulls: bool = True) -> DataFrame:
@@ -147,26 +146,8 @@ def exact_quantiles(
     return join_on_keys(extra, quantiles, group_cols, "left")
 
 
-def approx_quantiles(
-    long: DataFrame,
-    group_cols: Sequence[str],
-    probs: Sequence[float] = QUARTILES,
-    value: str = "value",
-    accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
-    """Quantiles that are actual values with rank error at most n / accuracy, in one pass."""
-    agg = long.groupBy(*group_cols).agg(F.percentile_approx(value, list(probs), accuracy).alias("_q"))
-    return agg.select(*group_cols, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
-
-
-def moments(long: DataFrame, group_cols: Sequence[str], value: str = "value") -> DataFrame:
-    return long.groupBy(*group_cols).agg(
-        F.count(value).alias("count"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-    )
+
+
 
 
 def describe_long(

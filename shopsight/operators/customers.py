@@ -41,8 +41,6 @@ MART_ITEM_COLUMNS = [
     "product_name",
 ]
 
-IDENTITY_COLUMNS = ["id", "age", "gender", "country", "city", "traffic_source", "created_at"]
-
 ORDER_STATS_COLUMNS = [
     "n_orders",
     "avg_order_items",

@@ -452,7 +452,7 @@ def kmeans_sweep(
     ks: Sequence[int] = tuple(range(2, 21)),
     seed: int = SEED,
     silhouette: bool = True,
-    parallel_fits: int = 4,
+    parallel_fits: int = 8,
 ) -> DataFrame:
     """Fit k-means for each k and report centres (sorted), inertia and silhouette of the assignment.
 

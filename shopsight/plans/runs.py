@@ -123,10 +123,6 @@ def cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return churn.cohort_sizes(customer_mart(spark, tables_dir, include_history=False))
 
 
-def repeat_buyers(mart: DataFrame) -> DataFrame:
-    return mart.where(F.col("n_orders") > 1)
-
-
 # ---------------------------------------------------------------- profiling
 
 # Per-column aggregates the discovery notebook inspects, by table.
