@@ -276,3 +276,31 @@ def events_profile(events: DataFrame) -> DataFrame:
         "last_at",
         "max_events_per_user",
     )
+
+
+# Funnel stages of a web session, in order.
+FUNNEL_STAGES = ["home", "department", "product", "cart", "purchase"]
+
+
+def session_funnel(events: DataFrame) -> DataFrame:
+    """Sessions per traffic source reaching each funnel stage, and the share that purchase.
+
+    A session belongs to the traffic source of its first event (lowest sequence
+    number, then time, then id).  Both steps are partial aggregates: first per
+    session, then per traffic source, so a busy account or a long session never
+    gathers in one task.
+    """
+    first = F.min(F.struct("sequence_number", "created_at", "id", "traffic_source")).getField("traffic_source")
+    reached = [F.max(F.when(F.col("event_type") == F.lit(s), 1).otherwise(0)).alias(s) for s in FUNNEL_STAGES]
+    sessions = events.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
+        first.alias("traffic_source"), *reached
+    )
+    per_source = sessions.groupBy("traffic_source").agg(
+        F.count(F.lit(1)).alias("sessions"), *[F.sum(s).alias(f"{s}_sessions") for s in FUNNEL_STAGES]
+    )
+    return per_source.select(
+        "traffic_source",
+        "sessions",
+        *[F.col(f"{s}_sessions").cast("long").alias(f"{s}_sessions") for s in FUNNEL_STAGES],
+        (F.col("purchase_sessions") / F.col("sessions")).alias("purchase_rate"),
+    )

@@ -447,3 +447,27 @@ SELECT DISTINCT id, CAST(user_id AS BIGINT) AS user_id, sequence_number, session
        city, state, postal_code, browser, traffic_source, uri, event_type
 FROM shop_events
 """
+
+SESSION_FUNNEL = """
+WITH firsts AS (
+  SELECT session_id, traffic_source FROM (
+    SELECT session_id, traffic_source,
+           ROW_NUMBER() OVER (PARTITION BY session_id ORDER BY sequence_number, created_at, id) AS rn
+    FROM shop_events WHERE session_id IS NOT NULL) WHERE rn = 1
+),
+sessions AS (
+  SELECT session_id,
+         (SELECT f.traffic_source FROM firsts f WHERE f.session_id = e.session_id) AS traffic_source,
+         MAX(CASE WHEN event_type = 'home' THEN 1 ELSE 0 END) AS home,
+         MAX(CASE WHEN event_type = 'department' THEN 1 ELSE 0 END) AS department,
+         MAX(CASE WHEN event_type = 'product' THEN 1 ELSE 0 END) AS product,
+         MAX(CASE WHEN event_type = 'cart' THEN 1 ELSE 0 END) AS cart,
+         MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS purchase
+  FROM shop_events e WHERE session_id IS NOT NULL GROUP BY session_id
+)
+SELECT traffic_source, COUNT(*) AS sessions,
+       CAST(SUM(home) AS BIGINT) AS home_sessions, CAST(SUM(department) AS BIGINT) AS department_sessions,
+       CAST(SUM(product) AS BIGINT) AS product_sessions, CAST(SUM(cart) AS BIGINT) AS cart_sessions,
+       CAST(SUM(purchase) AS BIGINT) AS purchase_sessions, SUM(purchase) / COUNT(*) AS purchase_rate
+FROM sessions GROUP BY traffic_source
+"""

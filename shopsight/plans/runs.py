@@ -293,6 +293,10 @@ def events_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.events_profile(_tables(spark, tables_dir).events)
 
 
+def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.session_funnel(_tables(spark, tables_dir).events)
+
+
 def status_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return profiling.status_metrics(enrichment.distinct_items(t.order_items), "shop_order_items").unionByName(

@@ -28,6 +28,7 @@ CHECKED = {
     "duplicate_email_accounts": R.DUPLICATE_EMAIL_ACCOUNTS,
     "missing_product_attributes": R.MISSING_PRODUCT_ATTRIBUTES,
     "events_profile": R.EVENTS_PROFILE,
+    "session_funnel": R.SESSION_FUNNEL,
     "status_metrics": R.STATUS_METRICS,
     "max_categories_per_order": R.MAX_CATEGORIES_PER_ORDER,
     "describe_features": R.DESCRIBE_FEATURES,
