@@ -98,12 +98,21 @@ def start_append(df: DataFrame, sink: str, checkpoint: str, available_now: bool
 # ---------------------------------------------------------------- customer statistics
 
 
+# Number of hash buckets the item log is partitioned into, by account id.
+LOG_BUCKETS = 64
+
+
+def log_bucket(user_id: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(user_id), F.lit(LOG_BUCKETS)).cast("int")
+
+
 def customer_stats_batch(users: DataFrame, log_root: str, stats_root: str):
     """A ``foreachBatch`` function that upserts per-customer order statistics.
 
-    Each batch appends its items to an item log, then recomputes the touched
-    customers from the whole log (de-duplicated by id) and publishes the stats
-    table as a new version: untouched customers are carried over unchanged.
+    Each batch appends its items to an item log partitioned by a hash bucket of
+    the account id, then recomputes the touched customers from their buckets of
+    the log (de-duplicated by id) and publishes the stats table as a new
+    version: untouched customers are carried over unchanged.
     A replayed batch appends copies that the de-duplication ignores and
     recomputes the same customers, so replays change nothing.
     """
@@ -111,11 +120,15 @@ def customer_stats_batch(users: DataFrame, log_root: str, stats_root: str):
 
     def run(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("append").parquet(log_root)
-        log = spark.read.schema(batch.schema).parquet(log_root).dropDuplicates(["id"])
+        batch.withColumn("_bucket", log_bucket(F.col("user_id"))).write.mode("append") \
+            .partitionBy("_bucket").parquet(log_root)
         touched = batch.select("user_id").distinct().join(accounts, "user_id", "inner").select("email").distinct()
         touched_accounts = users.join(touched, "email", "left_semi")
-        items = log.join(touched_accounts.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+        touched_ids = touched_accounts.select(F.col("id").alias("user_id"))
+        # At most LOG_BUCKETS numbers: the log partitions this batch has to reread.
+        buckets = [r[0] for r in touched_ids.select(log_bucket(F.col("user_id"))).distinct().collect()]
+        log = spark.read.parquet(log_root).where(F.col("_bucket").isin(buckets)).drop("_bucket")
+        items = log.dropDuplicates(["id"]).join(touched_ids, "user_id", "left_semi")
         fresh = customers.customer_order_stats(items, touched_accounts)
         try:
             current = publish.read_current(spark, stats_root)
