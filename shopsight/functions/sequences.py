@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopsight.functions.sizing import broadcast_if_small
+
 DEFAULT_HOT_GROUP_ROWS = 200_000
 _COLD = -(1 << 62)
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -57,9 +59,9 @@ def with_previous(
         # No oversized group: one window partition per group is balanced enough.
         plain = Window.partitionBy(*keys).orderBy(*order_cols)
         return df.select(*df.columns, *[F.lag(c).over(plain).alias(f"{prefix}{c}") for c in carry])
-    # At most (rows / hot_group_rows) groups can be hot, so this side stays small.
+    # At most (rows / hot_group_rows) groups can be hot; broadcast them only when that is few.
     marked = (
-        df.join(F.broadcast(hot), keys, "left")
+        df.join(broadcast_if_small(hot), keys, "left")
         .withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
         # Ordinary groups share one constant bucket, so their join key is never NULL
         # and they stay spread by key instead of landing in the NULL-key partition.

@@ -133,6 +133,7 @@ def buyer_rhythm_by_threshold(
     levels = spark.createDataFrame([(t,) for t in thresholds], "min_orders int")
     long = stats.to_long(mart, list(columns), keep=["n_orders"]).withColumnRenamed("n_orders", "_orders")
     # Each customer row is repeated once per threshold it meets (at most len(thresholds) times).
+    # ``levels`` has one row per threshold, so broadcasting it is bounded by the parameter.
     tagged = long.join(F.broadcast(levels), F.col("_orders") >= F.col("min_orders"), "inner").drop("_orders")
     tagged = materialize(tagged)
     groups = levels.select("min_orders", F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
@@ -236,6 +237,7 @@ def cluster_histograms(points: DataFrame, columns: Sequence[str], bins: int = 20
     )
     return (
         hist.join(per_cluster, ["cluster", "column_name"], "left")
+        # One row per feature column.
         .join(F.broadcast(overall), ["column_name"], "left")
         .select("cluster", "column_name", "bin", "lower", "upper", "count", "cluster_mean", "overall_mean",
                 "overall_min", "overall_max")
