@@ -78,6 +78,7 @@ def similar_lines(lines: DataFrame, stages: Stages, similarity: float = 0.8) ->
     candidates = stages.write(met.where("line_id <> leader").select(
         F.greatest("line_id", "leader").alias("a"), F.least("line_id", "leader").alias("b")).distinct())
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    stages.drop_older()
     texts = stages.write(lines.select("line_id", "line").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"]))
     return connected_components(_close(candidates, texts, similarity), "a", "b")
 

@@ -6,6 +6,8 @@ lineage, and the rows outlive any executor.
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsight.session import scratch_path
@@ -24,6 +26,9 @@ class Stages:
         self.written += 1
         path = f"{self.root}/{self.written}"
         df.write.parquet(path)
+        # Spark removes a finished step's shuffle files once the driver has collected its garbage.
+        gc.collect()
+        self.spark._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop_older(self, keep: int = 1) -> None:
