@@ -27,7 +27,7 @@ def tokenizer_text(path: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as ``Tokenizer.encode`` does without added special tokens."""
 
-    def __init__(self, tokenizer: str, most_words: int = 600_000):
+    def __init__(self, tokenizer: str, most_words: int = 700_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
@@ -46,18 +46,17 @@ class WordEncoder:
     def whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, IDS).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Add words; None marks one that must not be cut from its text."""
-        if len(self.known) > self.most_words:
-            self.known.clear()
+    def _learn(self, words: set[str]) -> list[str]:
+        """Add words and return the new ones; None marks one that must not be cut from its text."""
         new = [w for w in words if w not in self.known]
         plain = [w for w in new if w and not w[0].isspace() and not any(x in w for x in self.special)]
         self.known.update(dict.fromkeys(new))
         if plain:
-            ids = np.array(self.tokenizer.encode(" " + " ".join(plain), add_special_tokens=False).ids, IDS)
+            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(plain)], add_special_tokens=False)[0].ids, IDS)
             cuts = (4 * np.flatnonzero(self.starts_word[ids])).tolist()
             raw = ids.tobytes()
             self.known.update(zip(plain, map(raw.__getitem__, map(slice, cuts, cuts[1:] + [len(raw)])), strict=True))
+        return new
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
@@ -66,7 +65,7 @@ class WordEncoder:
         words: set[str] = set()
         for x in split:
             words.update(x[1:])
-        self._learn(words)
+        new = self._learn(words)
         out = self.whole([x[0] for x in split])
         get = self.known.__getitem__
         for i, x in enumerate(split):
@@ -74,6 +73,9 @@ class WordEncoder:
                 out[i] += b"".join(map(get, x[1:]))
             except TypeError:
                 out[i] = self.whole([texts[i]])[0]
+        if len(self.known) > self.most_words:  # full: frequent words came early, so later ones are not worth keeping
+            for w in new:
+                del self.known[w]
         return out
 
 
