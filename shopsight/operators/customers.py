@@ -347,6 +347,16 @@ def purchase_history(items: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- the mart
 
 
+def order_rhythm(users: DataFrame, order_items: DataFrame, hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS) -> DataFrame:
+    """``id`` and order statistics of every customer: the mart's columns that churn rules and cohorts read.
+
+    Neither stock nor catalogue is needed for them.
+    """
+    stats = customer_order_stats(order_items, users, hot_group_rows)
+    joined = customer_identity(users).select("email", "id").join(stats, "email", "left")
+    return joined.withColumn("n_orders", F.coalesce("n_orders", F.lit(0))).drop("email")
+
+
 def resolve_clock(as_of) -> Column:
     """The reference time for inactivity: a given timestamp, or the wall clock when None."""
     if as_of is None:

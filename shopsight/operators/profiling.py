@@ -209,8 +209,13 @@ def approx_distinct(df: DataFrame, table_name: str, columns: Sequence[str], lg_c
     buckets per column (relative standard error about 0.8%), and partial
     sketches are merged across tasks, so memory does not grow with the data.
     """
-    agg = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_config_k)).alias(c)
-                   for c in columns])
+    def estimate(c: str) -> Column:
+        sketched = F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_config_k))
+        if dict(df.dtypes)[c] != "string":
+            return sketched
+        return sketched + F.coalesce(F.max((F.col(c) == "").cast("int")), F.lit(0))  # the sketch skips empty strings
+
+    agg = df.agg(*[estimate(c).alias(c) for c in columns])
     entries = [
         F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
                  F.col(c).alias("distinct_estimate"))

@@ -102,8 +102,9 @@ def fit_robust_scaler(train: DataFrame, features: Sequence[str]) -> tuple[list[f
     long = stats.to_long(train, list(features))
     q = stats.exact_quantiles(long, ["column_name"], (0.25, 0.5, 0.75)).collect()
     by = {r.column_name: (r.q0, r.q1, r.q2) for r in q}
-    medians = [float(by[f][1]) for f in features]
-    iqrs = [float(by[f][2] - by[f][0]) for f in features]
+    known = [by.get(f) or (None, None, None) for f in features]  # no values: no median
+    medians = [float(q[1] or 0) for q in known]
+    iqrs = [float((q[2] or 0) - (q[0] or 0)) for q in known]
     return medians, iqrs
 
 
@@ -235,43 +236,56 @@ def squared_distance(coords: Sequence[Column], centre_of: Column, centres: Seque
     return d2
 
 
-def _lloyd(points: DataFrame, cols: Sequence[str], centres: list[list[float]], max_steps: int = 100):
-    """Exact Lloyd steps until the assignment no longer changes; empty clusters restart at far points."""
+def _farthest(points: DataFrame, cols: Sequence[str], centres: Sequence[Sequence[float]], n: int) -> list[list[float]]:
+    """Up to ``n`` distinct points away from every centre, the farthest first."""
     coords = [F.col(c) for c in cols]
-    k = len(centres)
-    for _ in range(max_steps):
+    away = squared_distance(coords, nearest_centre(coords, centres), centres).alias("_d")
+    far = points.select(*coords, away).distinct().where("_d > 0").orderBy(F.desc("_d"), *coords).limit(n).collect()
+    return [[float(r[c]) for c in cols] for r in far]
+
+
+def _lloyd(points: DataFrame, cols: Sequence[str], centres: list[list[float]]) -> list[list[float]]:
+    """Exact Lloyd steps until no point changes its cluster.
+
+    An empty cluster restarts at the point farthest from all centres, or goes when every
+    point is a centre.  Each step is compared with all earlier ones by cluster sizes and a
+    hash of the members, so points equally far from two centres cannot keep it going.
+    """
+    coords = [F.col(c) for c in cols]
+    seen = set()
+    while True:
         assigned = points.select(*coords, nearest_centre(coords, centres).alias("_c"))
         rows = assigned.groupBy("_c").agg(
-            F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{j}") for j, c in enumerate(cols)]
+            F.count(F.lit(1)).alias("n"), F.sum(F.shiftright(F.xxhash64(*coords), 32)).alias("members"),
+            *[F.avg(c).alias(f"m{j}") for j, c in enumerate(cols)]
         ).collect()
         means = {r["_c"]: [float(r[f"m{j}"]) for j in range(len(cols))] for r in rows}
-        new = [means.get(i, centres[i]) for i in range(k)]
-        empty = [i for i in range(k) if i not in means]
-        if empty:
-            far = (
-                assigned.select(*coords, squared_distance(coords, F.col("_c"), centres).alias("_d"))
-                .distinct()
-                .orderBy(F.col("_d").desc(), *[F.col(c) for c in cols])
-                .limit(len(empty))
-                .collect()
-            )
-            for i, r in zip(empty, far):
-                new[i] = [float(r[c]) for c in cols]
-        if new == centres and not empty:
-            return centres
-        centres = new
-    return centres
+        full = [means[i] for i in range(len(centres)) if i in means]
+        if len(full) < len(centres):
+            far = _farthest(points, cols, full, len(centres) - len(full)) if full else []
+            centres = full + far
+            if far:
+                continue
+        state = frozenset((r["_c"], r["n"], r["members"]) for r in rows)
+        if state in seen:
+            return full
+        seen.add(state)
+        centres = full
 
 
 def fit_kmeans(points: DataFrame, cols: Sequence[str], k: int, seed: int = SEED, max_iter: int = 300):
     """k-means on the ``cols`` of ``points`` (NULL-free).  Returns centres, sizes and inertia.
 
+    There are ``k`` centres, or as many as there are distinct points when those are fewer.
+
     MLlib (k-means|| initialisation, ``max_iter`` Lloyd iterations) finds the
     clustering; exact Lloyd steps then settle it so it is a true fixed point.
     """
     assembled = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features").fit(assembled)
     centres = [[float(x) for x in c] for c in model.clusterCenters()]
+    if len(centres) < k:  # the initialisation can draw a repeated point more than once
+        centres += _farthest(points, cols, centres, k - len(centres))
     centres = _lloyd(points, cols, centres)
     coords = [F.col(c) for c in cols]
     assigned = points.select(*coords, nearest_centre(coords, centres).alias("_c"))

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from shopsight.operators import audit, churn, customers, enrichment, kmodes, profiling, reports
 from shopsight.operators import segmentation as seg
 from shopsight.operators import silhouette as sil
-from shopsight.session import checkpoint_root, scratch_path
+from shopsight.session import scratch_path
 from shopsight.plans import jobs, publish
 from shopsight.sources import csv_files, model_store
 from shopsight.sources.tables import CUSTOMER_FEATURES, USERS_ENRICHED
 from shopsight.streaming import jobs as streams
 from shopsight.functions.sizing import materialize
 from shopsight.sources.sql import run_sql
-from shopsight.sources.tables import SOURCE_SCHEMAS, ShopTables
+from shopsight.sources.tables import SOURCE_SCHEMAS, ShopTables, table_path
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> ShopTables:
@@ -45,12 +45,23 @@ def customer_mart(spark: SparkSession, tables_dir: str, include_history: bool =
     ))
 
 
+def order_rhythm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The few columns of the customer mart that churn and cohort reports read, stored once."""
+    t = _tables(spark, tables_dir)
+    return materialize(customers.order_rhythm(t.users, t.order_items))
+
+
+def published(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new version of a table under the shared folder and read that version back."""
+    return df.sparkSession.read.schema(df.schema).parquet(publish.publish(df, f"{scratch_path(df.sparkSession, 'tables')}/{name}"))
+
+
 # ---------------------------------------------------------------- marts
 
 
 def enrich_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return enrichment.enrich_order_items(t.order_items, t.inventory_items, t.distribution_centers, t.users)
+    return published(enrichment.enrich_order_items(t.order_items, t.inventory_items, t.distribution_centers, t.users), jobs.ITEM_MART)
 
 
 def fill_product_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,39 +99,39 @@ def purchase_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customer_mart(spark, tables_dir)
+    return published(customer_mart(spark, tables_dir), jobs.CUSTOMER_MART)
 
 
 # ---------------------------------------------------------------- churn
 
 
 def flag_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flagged = churn.flag_churn(customer_mart(spark, tables_dir, include_history=False))
-    return flagged.select("id", "n_orders", "inactive_days", "lifetime_status")
+    flagged = churn.flag_churn(order_rhythm(spark, tables_dir))
+    return published(flagged.select("id", "n_orders", "inactive_days", "lifetime_status"), "lifetime_status")
 
 
 FLAG_CHURN_AS_OF = "2025-06-30 00:00:00"
 
 
 def flag_churn_as_of(spark: SparkSession, tables_dir: str, as_of: str = FLAG_CHURN_AS_OF) -> DataFrame:
-    flagged = churn.flag_churn(customer_mart(spark, tables_dir, include_history=False), as_of=as_of)
+    flagged = churn.flag_churn(order_rhythm(spark, tables_dir), as_of=as_of)
     return flagged.select("id", "inactive_days", "lifetime_status")
 
 
 def lifetime_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return churn.status_counts(churn.flag_churn(customer_mart(spark, tables_dir, include_history=False)))
+    return churn.status_counts(churn.flag_churn(order_rhythm(spark, tables_dir)))
 
 
 def personal_limit_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return churn.personal_limit_frequencies(customer_mart(spark, tables_dir, include_history=False))
+    return churn.personal_limit_frequencies(order_rhythm(spark, tables_dir))
 
 
 def population_churn_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return churn.population_churn_limit(customer_mart(spark, tables_dir, include_history=False))
+    return churn.population_churn_limit(order_rhythm(spark, tables_dir))
 
 
 def cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return churn.cohort_sizes(customer_mart(spark, tables_dir, include_history=False))
+    return churn.cohort_sizes(order_rhythm(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- profiling
@@ -383,16 +394,26 @@ def favourite_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Fitted models per (application, tables folder).  Fits are deterministic for a
 # given input and seed, and only their parameters (quartiles, components and
 # centres) are kept, so several reports over one folder share one fit.
-_FITTED: dict[tuple[str, str], tuple[seg.SegmentModel, seg.SegmentModel]] = {}
+_FITTED: dict[tuple, tuple[seg.SegmentModel, seg.SegmentModel]] = {}
+
+
+def _table_times(spark: SparkSession, tables_dir: str) -> tuple[int, ...]:
+    """When the tables behind the customer mart last changed, so a fit is not reused for new data."""
+    times = []
+    for name in ("shop_users", "shop_order_items", "shop_inventory_items", "shop_distribution_centers"):
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        times.append(fs.getFileStatus(path).getModificationTime())
+    return tuple(times)
 
 
 def model_root(spark: SparkSession) -> str:
-    """Where models are stored by name: a folder under the shared checkpoint location."""
-    return f"{checkpoint_root(spark)}/shopsight/models"
+    """A fresh folder for models stored by name, so one fit never replaces another's or is read half written."""
+    return scratch_path(spark, "models")
 
 
 def fitted_models(spark: SparkSession, tables_dir: str) -> tuple[seg.SegmentModel, seg.SegmentModel]:
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir, _table_times(spark, tables_dir))
     if key not in _FITTED:
         mart = customer_mart(spark, tables_dir, include_history=False)
         _FITTED[key] = (seg.fit_loyalty_model(mart), seg.fit_order_value_model(mart))
@@ -509,11 +530,11 @@ def kmodes_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    loyalty, order_value = fitted_models(spark, tables_dir)
+    loyalty, order_value = stored_models(spark, tables_dir)
     mart = customer_mart(spark, tables_dir, include_history=False)
-    return seg.segment_customers(mart, loyalty, order_value).select(
+    return published(seg.segment_customers(mart, loyalty, order_value).select(
         "id", "n_orders", "loyalty_segment", "order_value_segment"
-    )
+    ), "segments")
 
 
 def segment_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -549,14 +570,25 @@ def cluster_histograms(spark: SparkSession, tables_dir: str, bins: int = 20) ->
 # ---------------------------------------------------------------- CSV deliveries
 
 
+def load_deliveries(spark: SparkSession, tables_dir: str, kind: str, out_root: str) -> DataFrame:
+    """Load delivered files of a kind into the table ``<out_root>/<kind>``, and bad lines beside it; returns the table.
+
+    A file that was loaded before is replaced, so running the load again adds nothing.
+    """
+    loaded, bad = csv_files.load_kind(_tables(spark, tables_dir).csv_lines, kind)
+    for rows, root in ((loaded, f"{out_root}/{kind}"), (bad, f"{out_root}/{kind}_quarantine")):
+        rows = materialize(rows)
+        stored = publish.read_current(spark, root, rows.schema) if publish.published_versions(spark, root) else None
+        publish.publish(csv_files.merge_load(stored, rows), root)
+    return publish.read_current(spark, f"{out_root}/{kind}", loaded.schema)
+
+
 def load_users_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    loaded, _bad = csv_files.load_kind(_tables(spark, tables_dir).csv_lines, "users")
-    return loaded
+    return load_deliveries(spark, tables_dir, "users", scratch_path(spark, "loads"))
 
 
 def load_order_items_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    loaded, _bad = csv_files.load_kind(_tables(spark, tables_dir).csv_lines, "order_items")
-    return loaded
+    return load_deliveries(spark, tables_dir, "order_items", scratch_path(spark, "loads"))
 
 
 def csv_file_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
