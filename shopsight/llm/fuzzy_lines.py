@@ -21,7 +21,8 @@ from shopsight.llm.components import connected_components
 from shopsight.llm.staging import Stages
 
 SHINGLE = 5
-BANDS, ROWS = 12, 3
+#: Minima in a signature.  Each band takes three of them, and two bands share one at most.
+MINIMA, BAND = 16, (0, 1, 4)
 #: Smallest shingle hashes that a signature is made from.
 SKETCH = 24
 #: At each word, or each character of a script without spaces, the next twelve characters.
@@ -34,19 +35,24 @@ def _lines(docs: DataFrame) -> DataFrame:
     return cut.select("doc_id", "line_no", F.trim("raw").alias("line")).where("line <> ''").withColumn("line_id", F.xxhash64("line"))
 
 
-def _bands(sketch: str) -> Column:
-    """A key for each band: a hash of the band's number and of its minima.
+def _minima(sketch: str) -> Column:
+    """The signature: the smallest hash in each of several random orders.
 
     Exclusive-or with a constant puts random hashes in a new random order, so each constant
     serves as a hash function of its own.
     """
     draw = random.Random(11)
+    orders = [draw.getrandbits(64) - (1 << 63) for _ in range(MINIMA)]
 
-    def least() -> Column:
-        constant = draw.getrandbits(64) - (1 << 63)
-        return F.array_min(F.transform(sketch, lambda x: x.bitwiseXOR(F.lit(constant))))
+    def least(order: int) -> Column:
+        return F.shiftright(F.array_min(F.transform(sketch, lambda x: x.bitwiseXOR(F.lit(order)))), 32).cast("int")
 
-    return F.array(*(F.xxhash64(F.lit(n), *(least() for _ in range(ROWS))) for n in range(BANDS)))
+    return F.array(*map(least, orders))
+
+
+def _bands(signature: str) -> Column:
+    """A key for each band: a hash of the band's number and its minima."""
+    return F.array(*(F.xxhash64(F.lit(n), *(F.get(signature, F.lit((n + i) % MINIMA)) for i in BAND)) for n in range(MINIMA)))
 
 
 def _shingles(line: str) -> Column:
@@ -69,8 +75,8 @@ def similar_lines(lines: DataFrame, stages: Stages, similarity: float = 0.8) ->
     """``(node, component)`` for every different line that has a near-duplicate; ``lines`` as from a corpus."""
     hashed = F.transform(F.regexp_extract_all("line", F.lit(ANCHORED), F.lit(1)), lambda x: F.xxhash64(x))
     sketched = lines.select("line_id", F.slice(F.sort_array(F.array_distinct(hashed)), 1, SKETCH).alias("sketch"))
-    banded = sketched.select("line_id", F.explode(_bands("sketch")).alias("bucket"))
-    members = stages.write(banded.distinct())
+    signed = stages.write(sketched.select("line_id", _minima("sketch").alias("signature")).dropDuplicates(["line_id"]))
+    members = signed.select("line_id", F.explode(_bands("signature")).alias("bucket"))
     lead = F.col("line_id").bitwiseXOR(F.col("bucket"))  # an order of its own in each bucket
     buckets = members.groupBy("bucket").agg(F.min(lead).alias("first"), F.max(lead).alias("last")).where("first <> last").select(
         F.col("bucket").alias("same"), F.col("first").bitwiseXOR(F.col("bucket")).alias("first"), F.col("last").bitwiseXOR(F.col("bucket")).alias("last"))
