@@ -65,10 +65,13 @@ def _close(candidates: DataFrame, texts: DataFrame, similarity: float) -> DataFr
     """The candidate pairs whose lines are similar enough."""
     one = texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
     other = texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"))
-    pairs = candidates.join(one, "a").join(other, "b")
-    sets = pairs.withColumn("set_a", _shingles("line_a")).withColumn("set_b", _shingles("line_b"))
-    common = sets.withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
-    return common.where(F.col("common") >= similarity * (F.size("set_a") + F.size("set_b") - F.col("common"))).select("a", "b")
+    # One array element holds both sets, so that each is made once and not at every mention.
+    sets = F.array(F.struct(_shingles("line_a").alias("a"), _shingles("line_b").alias("b")))
+
+    def alike(x: Column) -> Column:
+        return (1 + similarity) * F.size(F.array_intersect(x["a"], x["b"])) >= similarity * (F.size(x["a"]) + F.size(x["b"])) - 1e-9
+
+    return candidates.join(one, "a").join(other, "b").where(F.exists(sets, alike)).select("a", "b")
 
 
 def similar_lines(lines: DataFrame, stages: Stages, similarity: float = 0.8) -> DataFrame:
