@@ -27,7 +27,7 @@ def tokenizer_text(path: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as ``Tokenizer.encode`` does without added special tokens."""
 
-    def __init__(self, tokenizer: str, most_words: int = 700_000):
+    def __init__(self, tokenizer: str, most_words: int = 350_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
