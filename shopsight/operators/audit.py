@@ -75,10 +75,11 @@ def _table_rules(name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _foreign_key_rule(child: DataFrame, column: str, parent: DataFrame, key: str, table: str) -> DataFrame:
-    refs = child.select(F.col(column).alias("_k")).where(F.col("_k").isNotNull())
+    # Counted per key first, so a key that many rows share is one row in the join.
+    refs = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("rows"))
     keys = parent.select(F.col(key).alias("_k"))
     missing = refs.join(keys, "_k", "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("violations")).select(
+    return missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("violations")).select(
         F.lit(table).alias("table_name"),
         F.lit("foreign_key").alias("rule"),
         F.lit(column).alias("column_name"),

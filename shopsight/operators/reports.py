@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopsight.functions import stats
+from shopsight.functions.expressions import is_valid_status
 from shopsight.functions.sizing import attach_scalars, materialize
 
 # Numeric exploration features of repeat buyers.
@@ -242,3 +243,21 @@ def cluster_histograms(points: DataFrame, columns: Sequence[str], bins: int = 20
         .select("cluster", "column_name", "bin", "lower", "upper", "count", "cluster_mean", "overall_mean",
                 "overall_min", "overall_max")
     )
+
+
+def monthly_sales_margin(stocked: DataFrame) -> DataFrame:
+    """Sales, margin, cancellations and returns per month, distribution centre and category.
+
+    ``stocked`` holds distinct items with their stock columns.  Items without a
+    status count in none of the figures, but their row appears.  Money is summed
+    as decimals, so the result does not depend on the order of rows.
+    """
+    status, price = F.col("status"), F.col("sale_price").cast("decimal(10,2)")
+    sold = is_valid_status(status)
+    margin = price - F.col("cost").cast("decimal(10,2)")
+    return stocked.groupBy(F.trunc(F.col("created_at").cast("date"), "month").alias("month"), "distribution_center", "product_category").agg(
+        F.count_if(sold).alias("sold_items"),
+        F.count_if(status == "Cancelled").alias("cancelled_items"),
+        F.count_if(status == "Returned").alias("returned_items"),
+        F.sum(F.when(sold, price)).cast("double").alias("revenue"),
+        F.sum(F.when(sold, margin)).cast("double").alias("margin"))

@@ -152,40 +152,33 @@ def covariance(df: DataFrame, cols: Sequence[str]) -> tuple[int, np.ndarray, np.
     return int(r["n"]), np.array([float(r[f"m{i}"] or 0.0) for i in range(d)]), cov
 
 
-def minka_log_evidence(eigenvalues: Sequence[float], rank: int, n: int) -> float:
-    """Laplace approximation of the evidence for a PCA model of ``rank`` components.
+def log_evidence(spectrum: np.ndarray, rank: int, n: int) -> float:
+    """Log of the evidence for a principal-component model of ``rank`` components, up to a constant.
 
-    Minka, "Automatic Choice of Dimensionality for PCA" (NIPS 2000).  ``eigenvalues``
-    are the sample-covariance eigenvalues in descending order.
+    Laplace's approximation from Minka, "Automatic Choice of Dimensionality for PCA"
+    (2000).  ``spectrum`` holds the eigenvalues of the sample covariance of ``n`` rows,
+    largest first.  The model keeps the first ``rank`` of them and gives all other
+    directions their mean as noise.
     """
-    lam = np.asarray(eigenvalues, dtype=float)
-    d = lam.size
-    tiny = np.finfo(float).eps
-    if lam[rank - 1] < tiny:
+    kept, noise = np.split(spectrum, [rank])
+    least = np.finfo(float).eps
+    if kept[-1] < least:
         return -math.inf
-    pu = -rank * math.log(2.0)
-    for i in range(1, rank + 1):
-        pu += math.lgamma((d - i + 1) / 2.0) - math.log(math.pi) * (d - i + 1) / 2.0
-    pl = -np.sum(np.log(lam[:rank])) * n / 2.0
-    v = max(tiny, float(np.sum(lam[rank:])) / (d - rank))
-    pv = -math.log(v) * n * (d - rank) / 2.0
-    m = d * rank - rank * (rank + 1.0) / 2.0
-    pp = math.log(2.0 * math.pi) * (m + rank) / 2.0
-    tail = lam.copy()
-    tail[rank:] = v
-    pa = 0.0
-    for i in range(rank):
-        for j in range(i + 1, d):
-            term = (lam[i] - lam[j]) * (1.0 / tail[j] - 1.0 / tail[i])
-            if term <= 0:
-                return -math.inf
-            pa += math.log(term) + math.log(n)
-    return pu + pl + pv + pp - pa / 2.0 - rank * math.log(n) / 2.0
+    model = np.concatenate([kept, np.full(noise.size, max(noise.mean(), least))])
+    # One curvature per pair of directions of which the first is kept: the free angles of the basis.
+    first, second = (side[: rank * spectrum.size - rank * (rank + 1) // 2] for side in np.triu_indices(spectrum.size, 1))
+    curvature = (1 / model[second] - 1 / model[first]) * (spectrum[first] - spectrum[second])
+    if (curvature <= 0).any():
+        return -math.inf
+    spheres = (spectrum.size - np.arange(rank)) / 2
+    basis_prior = sum(map(math.lgamma, spheres)) - spheres.sum() * math.log(math.pi) - rank * math.log(2)
+    volume = (curvature.size + rank) * math.log(2 * math.pi / n) - np.log(curvature).sum()
+    return float(basis_prior + (volume - n * np.log(model).sum()) / 2)
 
 
 def choose_rank(eigenvalues: Sequence[float], n: int) -> int:
     d = len(eigenvalues)
-    scores = [minka_log_evidence(eigenvalues, r, n) for r in range(1, d)]
+    scores = [log_evidence(np.asarray(eigenvalues, dtype=float), r, n) for r in range(1, d)]
     best = int(np.argmax(scores)) + 1
     return best if scores[best - 1] > -math.inf else 1
 

@@ -471,3 +471,98 @@ SELECT traffic_source, COUNT(*) AS sessions,
        CAST(SUM(purchase) AS BIGINT) AS purchase_sessions, SUM(purchase) / COUNT(*) AS purchase_rate
 FROM sessions GROUP BY traffic_source
 """
+
+COHORT_RETENTION = _WITH + """,
+firsts AS (SELECT email, date_trunc('month', MIN(created_at)) AS cohort FROM orders GROUP BY email),
+sizes AS (SELECT cohort, COUNT(*) AS n FROM firsts GROUP BY cohort)
+SELECT CAST(f.cohort AS DATE) AS cohort_month,
+       date_diff('month', f.cohort, o.created_at) AS months_since,
+       ANY_VALUE(s.n) AS cohort_customers, COUNT(DISTINCT o.email) AS active_customers,
+       COUNT(*) AS orders, CAST(SUM(o.order_value_dec) AS DOUBLE) AS spend
+FROM orders o JOIN firsts f ON o.email = f.email JOIN sizes s ON s.cohort = f.cohort
+GROUP BY 1, 2
+"""
+
+REPEAT_PURCHASE_LATENCY = _WITH + """,
+numbered AS (
+  SELECT email, days_to_order, ROW_NUMBER() OVER (PARTITION BY email ORDER BY created_at, order_id) AS place FROM gaps
+),
+waits AS (
+  SELECT CAST(date_trunc('month', i.created_at) AS DATE) AS cohort_month, w.days
+  FROM (SELECT email, MAX(days_to_order) FILTER (WHERE place = 2) AS days FROM numbered GROUP BY email) w
+  JOIN identity i ON i.email = w.email
+)
+SELECT w.cohort_month, w.days AS days_to_second_order, COUNT(*) AS customers,
+       CASE WHEN w.days IS NOT NULL THEN
+         (SELECT COUNT(*) FROM waits x WHERE x.cohort_month = w.cohort_month AND x.days <= w.days)
+         / (SELECT COUNT(*) FROM waits x WHERE x.cohort_month = w.cohort_month) END AS cumulative_share
+FROM waits w GROUP BY w.cohort_month, w.days
+"""
+
+CHURN_RULE_BACKTEST = _WITH + """,
+span AS (SELECT MIN(created_at) AS oldest, MAX(created_at) AS newest FROM orders),
+snapshots AS (
+  SELECT UNNEST(generate_series(date_trunc('month', oldest), date_trunc('month', newest), INTERVAL 1 MONTH))
+         + INTERVAL 1 MONTH AS snapshot_at, newest
+  FROM span
+),
+known AS (
+  SELECT s.snapshot_at, s.newest, g.email,
+         CAST(FLOOR(date_diff('microsecond', MAX(g.created_at), s.snapshot_at) / 86400000000.0) AS INTEGER) AS inactive,
+         ROUND(AVG(g.days_to_order)) + 2 * COALESCE(ROUND(STDDEV_SAMP(g.days_to_order)), 0) AS personal
+  FROM snapshots s JOIN gaps g ON g.created_at < s.snapshot_at
+  GROUP BY s.snapshot_at, s.newest, g.email
+),
+later AS (
+  SELECT DISTINCT s.snapshot_at, o.email FROM snapshots s
+  JOIN orders o ON o.created_at >= s.snapshot_at AND o.created_at < s.snapshot_at + INTERVAL 365 DAY
+)
+SELECT k.snapshot_at,
+       CASE WHEN k.inactive > 365 OR k.inactive > k.personal THEN 'Churned' ELSE 'Active' END AS lifetime_status,
+       COUNT(*) AS buyers,
+       CASE WHEN k.snapshot_at + INTERVAL 365 DAY <= ANY_VALUE(k.newest) THEN COUNT(l.email) END AS came_back
+FROM known k LEFT JOIN later l ON l.snapshot_at = k.snapshot_at AND l.email = k.email
+GROUP BY 1, 2
+"""
+
+ABANDONED_CARTS = _WITH + """,
+visits AS (
+  SELECT e.session_id, u.id AS user_id, u.email, MAX(e.created_at) FILTER (WHERE e.event_type = 'cart') AS cart_at
+  FROM shop_events e JOIN shop_users u ON e.user_id = u.id
+  WHERE e.session_id IS NOT NULL
+  GROUP BY ALL
+  HAVING COUNT(*) FILTER (WHERE e.event_type = 'cart') > 0 AND COUNT(*) FILTER (WHERE e.event_type = 'purchase') = 0
+),
+views AS (
+  SELECT e.session_id, e.user_id, LIST(DISTINCT p.id ORDER BY p.id) AS products
+  FROM shop_events e JOIN shop_products p ON split_part(e.uri, '?', 1) = '/product/' || p.id
+  GROUP BY ALL
+)
+SELECT v.session_id, v.user_id, v.email, v.cart_at, COALESCE(w.products, []) AS products,
+       (SELECT MIN(o.created_at) FROM orders o WHERE o.email = v.email AND o.created_at >= v.cart_at) AS next_order_at
+FROM visits v LEFT JOIN views w ON w.session_id = v.session_id AND w.user_id = v.user_id
+"""
+
+RETARGETING_OFFERS = _WITH + """,
+sold AS (SELECT product_id, COUNT(*) AS sold FROM vitems GROUP BY product_id),
+candidates AS (
+  SELECT i.email, s.product_id, s.sold,
+         ROW_NUMBER() OVER (PARTITION BY i.email ORDER BY s.sold DESC, s.product_id) AS rank
+  FROM status c JOIN identity i ON i.id = c.id
+  JOIN shop_products p ON p.category = c.fav_category JOIN sold s ON s.product_id = p.id
+  WHERE c.lifetime_status = 'Churned'
+    AND NOT EXISTS (SELECT 1 FROM vitems v WHERE v.email = i.email AND v.product_id = p.id)
+)
+SELECT email, CAST(rank AS INTEGER) AS rank, product_id, sold FROM candidates WHERE rank <= 5
+"""
+
+MONTHLY_SALES_MARGIN = _WITH + """
+SELECT CAST(date_trunc('month', i.created_at) AS DATE) AS month, s.distribution_center, s.product_category,
+       COUNT(*) FILTER (WHERE i.status NOT IN ('Cancelled', 'Returned')) AS sold_items,
+       COUNT(*) FILTER (WHERE i.status = 'Cancelled') AS cancelled_items,
+       COUNT(*) FILTER (WHERE i.status = 'Returned') AS returned_items,
+       CAST(SUM(i.sale_price) FILTER (WHERE i.status NOT IN ('Cancelled', 'Returned')) AS DOUBLE) AS revenue,
+       SUM(CAST(i.sale_price AS DOUBLE) - s.cost) FILTER (WHERE i.status NOT IN ('Cancelled', 'Returned')) AS margin
+FROM items i LEFT JOIN stock s ON i.inventory_item_id = s.inventory_item_id
+GROUP BY 1, 2, 3
+"""

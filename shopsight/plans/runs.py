@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.operators import audit, churn, customers, enrichment, kmodes, profiling, reports
+from shopsight.operators import audit, churn, customers, enrichment, kmodes, profiling, reports, retargeting, retention
 from shopsight.operators import segmentation as seg
 from shopsight.operators import silhouette as sil
 from shopsight.session import scratch_path
@@ -134,6 +134,42 @@ def cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return churn.cohort_sizes(order_rhythm(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- returning customers
+
+
+def _order_totals(t: ShopTables) -> DataFrame:
+    return customers.order_totals(customers.customer_items(t.order_items, t.users))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.cohort_retention(_order_totals(_tables(spark, tables_dir)))
+
+
+def repeat_purchase_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return retention.repeat_purchase_latency(_order_totals(t), t.users)
+
+
+def churn_rule_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.churn_rule_backtest(_order_totals(_tables(spark, tables_dir)))
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return retargeting.abandoned_carts(t.events, t.users, t.products, _order_totals(t))
+
+
+def retargeting_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return retargeting.retargeting_offers(t.users, t.order_items, t.inventory_items, t.distribution_centers, t.products)
+
+
+def monthly_sales_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    items = enrichment.distinct_items(t.order_items)
+    return reports.monthly_sales_margin(enrichment.with_stock(items, t.inventory_items, t.distribution_centers))
+
+
 # ---------------------------------------------------------------- profiling
 
 # Per-column aggregates the discovery notebook inspects, by table.
@@ -316,7 +352,9 @@ def status_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def max_categories_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.max_categories_per_order(enrich_order_items(spark, tables_dir))
+    t = _tables(spark, tables_dir)
+    items = enrichment.distinct_items(t.order_items)
+    return profiling.max_categories_per_order(enrichment.with_stock(items, t.inventory_items, t.distribution_centers))
 
 
 def group_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,7 +373,7 @@ def group_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
 EXAMPLE_SQL = """
 SELECT dc.name AS distribution_center, ii.product_department AS department,
        COUNT(*) AS units, CAST(SUM(oi.sale_price) AS DOUBLE) AS revenue
-FROM shop_order_items oi
+FROM (SELECT DISTINCT * FROM shop_order_items) oi
 JOIN shop_inventory_items ii ON oi.inventory_item_id = ii.id
 JOIN shop_distribution_centers dc ON ii.product_distribution_center_id = dc.id
 WHERE oi.status IN ('Complete', 'Shipped', 'Processing')

@@ -20,6 +20,12 @@ CHECKED = {
     "personal_limit_frequencies": R.PERSONAL_LIMIT_FREQUENCIES,
     "population_churn_limit": R.POPULATION_CHURN_LIMIT,
     "cohort_sizes": R.COHORT_SIZES,
+    "cohort_retention": R.COHORT_RETENTION,
+    "repeat_purchase_latency": R.REPEAT_PURCHASE_LATENCY,
+    "churn_rule_backtest": R.CHURN_RULE_BACKTEST,
+    "abandoned_carts": R.ABANDONED_CARTS,
+    "retargeting_offers": R.RETARGETING_OFFERS,
+    "monthly_sales_margin": R.MONTHLY_SALES_MARGIN,
     "row_counts": R.ROW_COUNTS,
     "null_counts": R.NULL_COUNTS,
     "audit_constraints": R.AUDIT_CONSTRAINTS,
