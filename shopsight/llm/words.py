@@ -48,11 +48,15 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> list[str]:
         """Add words and return the new ones; None marks one that must not be cut from its text."""
-        new = [w for w in words if w not in self.known]
-        plain = [w for w in new if w and not w[0].isspace() and not any(x in w for x in self.special)]
+        new = list(words.difference(self.known))
+        plain = [w for w in new if w and not w[0].isspace()]
+        text = " " + " ".join(plain)
+        if any(x in text for x in self.special):
+            plain = [w for w in plain if not any(x in w for x in self.special)]
+            text = " " + " ".join(plain)
         self.known.update(dict.fromkeys(new))
         if plain:
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(plain)], add_special_tokens=False)[0].ids, IDS)
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, IDS)
             cuts = (4 * np.flatnonzero(self.starts_word[ids])).tolist()
             raw = ids.tobytes()
             self.known.update(zip(plain, map(raw.__getitem__, map(slice, cuts, cuts[1:] + [len(raw)])), strict=True))
