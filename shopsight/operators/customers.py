@@ -181,7 +181,7 @@ def customer_order_totals(order_items: DataFrame, users: DataFrame) -> DataFrame
 def with_order_gaps(totals: DataFrame, hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS) -> DataFrame:
     """Add ``days_to_order``: whole days since the customer's previous order (time, then order id)."""
     prev = with_previous(
-        totals,
+        materialize(totals),  # read twice: once to find oversized customers
         keys=["email"],
         order_cols=["created_at", "order_id"],
         carry=["created_at"],
