@@ -43,14 +43,16 @@ def simhash(text: str | None, words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """``(doc_id, bits)``: every document's fingerprint as a signed 64-bit number."""
+    """``(doc_id, text_id, bits)``: a hash of every document's text, and its fingerprint as a signed 64-bit number."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             bits = np.array([simhash(x, words) for x in part.column("text").to_pylist()], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(bits)], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_id"), pa.array(bits)], ["doc_id", "text_id", "bits"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, "doc_id bigint, bits bigint")
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_id"), text.alias("text")).mapInArrow(
+        run, "doc_id bigint, text_id bigint, bits bigint")
 
 
 def _tree(values: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
@@ -116,6 +118,18 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
             .mapInArrow(_close_pairs(max_bits), "a bigint, b bigint").distinct())
 
 
+def _grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
+    """``fingerprints`` with each document's ``group`` and the group's smallest ``doc_id`` as ``component_id``."""
+    stages = Stages(docs.sparkSession, "simhash")
+    marked = stages.write(fingerprints(docs, words))
+    owners = stages.write(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
+    groups = connected_components(fingerprint_links(owners.select("bits"), max_bits), "a", "b")
+    grouped = owners.join(groups, owners.bits == groups.node, "left").select(
+        "bits", "first_id", F.coalesce("component", "bits").alias("group"))
+    smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return marked.join(stages.write(grouped.join(smallest, "group").select("bits", "group", "component_id")), "bits")
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
 
@@ -125,19 +139,19 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataF
     like any other.  Repeated rows stay, each with its own row.  A null ``doc_id``
     never names a component unless all its documents lack one.
     """
-    stages = Stages(docs.sparkSession, "simhash")
-    marked = stages.write(fingerprints(docs, words))
-    owners = stages.write(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(fingerprint_links(owners.select("bits"), max_bits), "a", "b")
-    grouped = owners.join(groups, owners.bits == groups.node, "left").select(
-        "bits", "first_id", F.coalesce("component", "bits").alias("group"))
-    smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    named = stages.write(grouped.join(smallest, "group").select("bits", "component_id"))
-    return marked.join(named, "bits").select(
+    return _grouped(docs, words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the document with the smallest ``doc_id`` stays."""
-    kept = near_duplicates(docs, words, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept.distinct(), docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` without near-duplicates: of each group the document with the smallest ``doc_id`` stays.
+
+    A document without ``doc_id`` stays only where its whole group lacks one.  Groups are
+    made of texts, so different texts that share a ``doc_id``, or have none, each stay.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
+    kept = _grouped(docs, words, max_bits).groupBy("group").agg(F.min(order).alias("kept")).select(
+        F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_id").alias("kept_text"))
+    hashed = docs.withColumn("__text_id", F.xxhash64(F.col("text").cast("string")))
+    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("kept_id")) & (F.col("__text_id") == F.col("kept_text"))
+    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__text_id"]).drop("__text_id")

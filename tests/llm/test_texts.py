@@ -46,6 +46,14 @@ def test_simhash_groups_equal_brute_force(spark):
     assert simhash.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    draw = random.Random(12)
+    one, two, three, four = (prose(draw, 200) for _ in range(4))
+    rows = [(7, one), (7, two), (None, three), (None, four), (None, one), (7, two), (9, three)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(7, one), (7, two), (9, three), (0, four)])
+
+
 def test_dense_fingerprints_link_as_brute_force(spark):
     draw = random.Random(9)
     bits = sorted({sum(1 << b for b in draw.sample(range(20), 4)) - (1 << 63) * draw.randrange(2) for _ in range(400)})
