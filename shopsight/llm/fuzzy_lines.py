@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.llm.components import connected_components
+from shopsight.llm.scripts import UNSPACED
 from shopsight.llm.staging import Stages
 
 SHINGLE = 5
@@ -26,7 +27,7 @@ MINIMA, BAND = 16, (0, 1, 4)
 #: Smallest shingle hashes that a signature is made from.
 SKETCH = 24
 #: At each word, or each character of a script without spaces, the next twelve characters.
-ANCHORED = r"(?s)(?=(.{1,12}))(?:[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]{1,16})\s*"
+ANCHORED = rf"(?s)(?=(.{{1,12}}))(?:[{UNSPACED}]|[^\s{UNSPACED}]{{1,16}})\s*"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
