@@ -14,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopsight.llm.scripts import UNSPACED
+
 WORDS = 4
 KEPT = 64
 #: Hex digits that a fingerprint spends on an anchor.
 DIGITS = 12
 #: A word is an ideograph or a run of other visible characters, in pieces of at most 24.
-WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]{1,24}"
+WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,24}}"
 
 
 def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
