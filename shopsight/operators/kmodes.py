@@ -51,13 +51,18 @@ def _initial_modes(rows: DataFrame, features: Sequence[str], k: int, seed: int)
 
 
 def fit_kmodes(df: DataFrame, k: int, features: Sequence[str] = CATEGORICAL_FEATURES, seed: int = 42,
-               max_iter: int = 20, prepared: bool = False) -> tuple[list[list[str]], int, int]:
-    """Modes, total mismatch cost and iterations run.  ``prepared`` marks input already from ``_prepared``."""
+               prepared: bool = False) -> tuple[list[list[str]], int, int]:
+    """Modes, total mismatch cost and iterations run.  ``prepared`` marks input already from ``_prepared``.
+
+    Iterations end when the modes equal those of an earlier one, so ties cannot keep them going.
+    """
     features = list(features)
     rows = df if prepared else materialize(_prepared(df, features))
     modes = _initial_modes(rows, features, k, seed)
-    iterations = 0
-    for iterations in range(1, max_iter + 1):
+    iterations, seen = 0, []
+    while modes not in seen:
+        seen.append(modes)
+        iterations += 1
         assigned = rows.select(*features, _assign(features, modes).alias("_c"))
         pairs = assigned.select(
             "_c", F.explode(F.array(*[F.struct(F.lit(i).alias("a"), F.col(f).alias("v"))
@@ -66,12 +71,9 @@ def fit_kmodes(df: DataFrame, k: int, features: Sequence[str] = CATEGORICAL_FEAT
         counts = pairs.groupBy("_c", "a", "v").agg(F.count(F.lit(1)).alias("n"))
         best = counts.groupBy("_c", "a").agg(F.min(F.struct((-F.col("n")).alias("n"), F.col("v").alias("v")))
                                              .alias("b")).collect()
-        new = [list(m) for m in modes]
+        modes = [list(m) for m in modes]
         for r in best:
-            new[r["_c"]][r["a"]] = r["b"]["v"]
-        if new == modes:
-            break
-        modes = new
+            modes[r["_c"]][r["a"]] = r["b"]["v"]
     total = rows.select(
         F.array_min(F.array(*[_mismatches(features, m) for m in modes])).alias("_d")
     ).agg(F.sum("_d")).collect()[0][0]

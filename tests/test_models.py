@@ -119,3 +119,17 @@ def test_kmodes_cost_decreases_with_k(spark, mart):
 
     sweep = {r.k: r.cost for r in kmodes.kmodes_sweep(seg.repeat_buyers(mart), ks=(1, 2, 4)).collect()}
     assert sweep[1] >= sweep[2] >= sweep[4]
+
+
+def test_kmodes_end_at_settled_modes(spark, monkeypatch):
+    """An assignment that moves the first mode on by one value at a time is followed to its end."""
+    from shopsight.operators import kmodes
+
+    def following(_, modes):
+        return F.when(F.col("step") == f"{min(int(modes[0][0]) + 1, 24):02}", 0).otherwise(1)
+
+    monkeypatch.setattr(kmodes, "_initial_modes", lambda *_: [["00"], ["00"]])
+    monkeypatch.setattr(kmodes, "_assign", following)
+    rows = spark.createDataFrame([(f"{n:02}",) for n in range(25)], "step string").coalesce(1)
+    modes, _, iterations = kmodes.fit_kmodes(rows, 2, ["step"])
+    assert modes == [["24"], ["00"]] and iterations == 25
