@@ -2,10 +2,13 @@
 
 Lines are compared by their sets of ``SHINGLE`` consecutive characters.  A MinHash signature
 over character shingles that begin at words is cut into bands, and lines that agree in a
-band share a bucket.  Each line of a bucket is compared with two leaders of it by the exact
-Jaccard similarity of all their shingles, so the work grows with the lines of a bucket and
-not with its pairs.  Leaders differ from band to band, which ties large groups together many
-times over.  Connected lines form a component, and one line of each component stays.
+band share a bucket.
+
+Each line of a bucket is first compared with two leaders of it by the exact Jaccard
+similarity of all their shingles.  Leaders differ from band to band, which ties large groups
+together many times over.  Where that leaves a bucket in several components, as with lines
+that share boilerplate without being similar, all its lines of different components are
+compared, in blocks.  Connected lines form a component, and one line of each component stays.
 
 All steps are DataFrame operations.
 """
@@ -26,6 +29,8 @@ SHINGLE = 5
 MINIMA, BAND = 16, (0, 1, 4)
 #: Smallest shingle hashes that a signature is made from.
 SKETCH = 24
+#: Lines of a large bucket that are compared with as many others in one go.
+BLOCK = 500
 #: At each word, or each character of a script without spaces, the next twelve characters.
 ANCHORED = rf"(?s)(?=(.{{1,12}}))(?:[{UNSPACED}]|[^\s{UNSPACED}]{{1,16}})\s*"
 
@@ -39,14 +44,14 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _minima(sketch: str) -> Column:
     """The signature: the smallest hash in each of several random orders.
 
-    Exclusive-or with a constant puts random hashes in a new random order, so each constant
-    serves as a hash function of its own.
+    Each order hashes anew.  Exclusive-or with constants would favour the same isolated
+    hashes in all orders, and lines that differ in these would share no band.
     """
     draw = random.Random(11)
     orders = [draw.getrandbits(64) - (1 << 63) for _ in range(MINIMA)]
 
     def least(order: int) -> Column:
-        return F.shiftright(F.array_min(F.transform(sketch, lambda x: x.bitwiseXOR(F.lit(order)))), 32).cast("int")
+        return F.shiftright(F.array_min(F.transform(sketch, lambda x: F.xxhash64(x, F.lit(order)))), 32).cast("int")
 
     return F.array(*map(least, orders))
 
@@ -75,22 +80,75 @@ def _close(candidates: DataFrame, texts: DataFrame, similarity: float) -> DataFr
     return candidates.join(one, "a").join(other, "b").where(F.exists(sets, alike)).select("a", "b")
 
 
-def similar_lines(lines: DataFrame, stages: Stages, similarity: float = 0.8) -> DataFrame:
-    """``(node, component)`` for every different line that has a near-duplicate; ``lines`` as from a corpus."""
+def _signatures(lines: DataFrame) -> DataFrame:
+    """The signature of every different line: ``line_id`` and ``signature``."""
     hashed = F.transform(F.regexp_extract_all("line", F.lit(ANCHORED), F.lit(1)), lambda x: F.xxhash64(x))
     sketched = lines.select("line_id", F.slice(F.sort_array(F.array_distinct(hashed)), 1, SKETCH).alias("sketch"))
-    signed = stages.write(sketched.select("line_id", _minima("sketch").alias("signature")).dropDuplicates(["line_id"]))
+    return sketched.select("line_id", _minima("sketch").alias("signature")).dropDuplicates(["line_id"])
+
+
+def _parities(line: str) -> Column:
+    """The number of shingles, and for each of 256 cells whether an odd number of them falls in it.
+
+    Two lines differ in no more cells than in shingles, which rules out most pairs exactly.
+    """
+    hashes = F.transform(_shingles(line), lambda x: F.xxhash64(x))
+
+    def word(n: int) -> Column:
+        def flip(bits: Column, x: Column) -> Column:
+            mine = F.shiftright(x, 6).bitwiseAND(F.lit(3)) == n
+            return F.when(mine, bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), x.bitwiseAND(F.lit(63)).cast("int")))).otherwise(bits)
+
+        return F.aggregate(hashes, F.lit(0).cast("bigint"), flip)
+
+    return F.struct(F.size(hashes).alias("n"), *(word(n).alias(f"w{n}") for n in range(4)))
+
+
+def _pairs_in_blocks(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of different components in a bucket that may be similar.
+
+    ``members`` has ``bucket``, its ``size``, ``line_id``, ``component`` and ``cells``.  A bucket is
+    dealt into blocks, and each two blocks meet in a place of their own, so no task gets a whole
+    large bucket.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    dealt = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int"))
+    one = dealt.select("bucket", "block", F.explode(F.sequence(F.col("block"), F.col("blocks") - 1)).alias("with"), F.struct("line_id", "component", "cells").alias("x"))
+    other = dealt.select("bucket", F.explode(F.sequence(F.lit(0), F.col("block"))).alias("block"), F.col("block").alias("with"), F.struct("line_id", "component", "cells").alias("y"))
+    apart = sum((F.bit_count(F.col(f"x.cells.w{n}").bitwiseXOR(F.col(f"y.cells.w{n}"))) for n in range(4)), F.lit(0))
+    most = (1 - similarity) / (1 + similarity) * (F.col("x.cells.n") + F.col("y.cells.n")) + 1e-9
+    once = (F.col("block") < F.col("with")) | (F.col("x.line_id") < F.col("y.line_id"))
+    met = one.join(other, ["bucket", "block", "with"]).where(once & (F.col("x.component") != F.col("y.component")) & (apart <= most))
+    return met.select(F.greatest("x.line_id", "y.line_id").alias("a"), F.least("x.line_id", "y.line_id").alias("b")).distinct()
+
+
+def similar_lines(lines: DataFrame, stages: Stages, similarity: float = 0.8) -> DataFrame:
+    """``(node, component)`` for every different line that has a near-duplicate; ``lines`` as from a corpus."""
+    signed = stages.write(_signatures(lines))
     members = signed.select("line_id", F.explode(_bands("signature")).alias("bucket"))
     lead = F.col("line_id").bitwiseXOR(F.col("bucket"))  # an order of its own in each bucket
-    buckets = members.groupBy("bucket").agg(F.min(lead).alias("first"), F.max(lead).alias("last")).where("first <> last").select(
-        F.col("bucket").alias("same"), F.col("first").bitwiseXOR(F.col("bucket")).alias("first"), F.col("last").bitwiseXOR(F.col("bucket")).alias("last"))
-    met = members.join(stages.write(buckets), F.col("bucket") == F.col("same")).select("line_id", F.explode(F.array("first", "last")).alias("leader"))
+    buckets = members.groupBy("bucket").agg(F.min(lead).alias("first"), F.max(lead).alias("last"), F.count("*").alias("size")).where("first <> last").select(
+        F.col("bucket").alias("same"), "size", F.col("first").bitwiseXOR(F.col("bucket")).alias("first"), F.col("last").bitwiseXOR(F.col("bucket")).alias("last"))
+    buckets = stages.write(buckets)
+    met = members.join(buckets, F.col("bucket") == F.col("same")).select("line_id", F.explode(F.array("first", "last")).alias("leader"))
     candidates = stages.write(met.where("line_id <> leader").select(
         F.greatest("line_id", "leader").alias("a"), F.least("line_id", "leader").alias("b")).distinct())
+    # Two leaders see every pair of a bucket of three.
+    large = stages.write(members.join(buckets.where("size > 3"), F.col("bucket") == F.col("same")).select("bucket", "size", "line_id"))
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    stages.drop_older()
+    stages.drop_older(2)
     texts = stages.write(lines.select("line_id", "line").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"]))
-    return connected_components(_close(candidates, texts, similarity), "a", "b")
+    links = stages.write(_close(candidates, texts, similarity))
+    groups = connected_components(links, "a", "b")
+    if large.isEmpty():
+        return groups
+    placed = stages.write(large.join(groups, F.col("line_id") == F.col("node"), "left").select(
+        "bucket", "size", "line_id", F.coalesce("component", "line_id").alias("component")))
+    split = placed.groupBy(F.col("bucket").alias("same")).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    left = stages.write(placed.join(split, F.col("bucket") == F.col("same"), "left_semi"))
+    cells = stages.write(texts.join(left.select("line_id").distinct(), "line_id", "left_semi").select("line_id", _parities("line").alias("cells")))
+    more = _close(stages.write(_pairs_in_blocks(left.join(cells, "line_id"), similarity)), texts, similarity)
+    return connected_components(links.unionByName(more), "a", "b")
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

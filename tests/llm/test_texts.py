@@ -127,6 +127,23 @@ def test_line_components_have_high_recall(spark):
     assert {r.doc_id - 1000 for r in kept if r.doc_id >= 1000} >= set(range(300)) - close
 
 
+def jaccard(a, b):
+    a, b = ({x[i : i + 5] for i in range(max(1, len(x) - 4))} for x in (a, b))
+    return len(a & b) / len(a | b)
+
+
+def test_similar_lines_are_found_within_boilerplate(spark):
+    """Lines that share thirty words are not similar for that, but some have a near copy among them."""
+    draw = random.Random(16)
+    fixed = prose(draw, 30)
+    rows = [(i, f"{fixed} {prose(draw, 9)}") for i in range(1500)]
+    rows += [(5000 + i, x[: x.rindex(" ")] + " xy") for i, x in rows[:200]]
+    kept = {r.doc_id for r in fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect() if r.text}
+    texts = dict(rows)
+    assert jaccard(texts[0], texts[1]) < 0.8 and all(jaccard(texts[i], texts[5000 + i]) >= 0.8 for i in range(200))
+    assert len(kept & set(range(1500))) >= 1490 and len([i for i in kept if i >= 5000]) <= 4
+
+
 def test_quality_of_held_out_texts(spark):
     draw = random.Random(14)
     # Made up: prose is good, the same prose with marks after each word or one repeated word is bad.
