@@ -1,8 +1,9 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared by their sets of ``SHINGLE`` consecutive characters.  A MinHash signature
-over character shingles that begin at words is cut into bands, and lines that agree in a
-band share a bucket.
+is cut into bands, and lines that agree in a band share a bucket.  Lines of many words are
+signed by longer shingles that begin at words, lines of few words by the shingles that are
+compared, and lines between the two by both.
 
 Each line of a bucket is first compared with two leaders of it by the exact Jaccard
 similarity of all their shingles.  Leaders differ from band to band, which ties large groups
@@ -29,6 +30,8 @@ SHINGLE = 5
 MINIMA, BAND = 16, (0, 1, 4)
 #: Smallest shingle hashes that a signature is made from.
 SKETCH = 24
+#: Lines with fewer different word shingles than ``FEW`` are signed by all their shingles, those with ``MANY`` or more by word shingles.
+FEW, MANY = 16, 12
 #: Lines of a large bucket that are compared with as many others in one go.
 BLOCK = 500
 #: At each word, or each character of a script without spaces, the next twelve characters.
@@ -56,9 +59,9 @@ def _minima(sketch: str) -> Column:
     return F.array(*map(least, orders))
 
 
-def _bands(signature: str) -> Column:
-    """A key for each band: a hash of the band's number and its minima."""
-    return F.array(*(F.xxhash64(F.lit(n), *(F.get(signature, F.lit((n + i) % MINIMA)) for i in BAND)) for n in range(MINIMA)))
+def _bands(signature: str, kind: str) -> Column:
+    """A key for each band: a hash of the kind of shingle, the band's number and its minima."""
+    return F.array(*(F.xxhash64(F.col(kind), F.lit(n), *(F.get(signature, F.lit((n + i) % MINIMA)) for i in BAND)) for n in range(MINIMA)))
 
 
 def _shingles(line: str) -> Column:
@@ -81,10 +84,17 @@ def _close(candidates: DataFrame, texts: DataFrame, similarity: float) -> DataFr
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """The signature of every different line: ``line_id`` and ``signature``."""
-    hashed = F.transform(F.regexp_extract_all("line", F.lit(ANCHORED), F.lit(1)), lambda x: F.xxhash64(x))
-    sketched = lines.select("line_id", F.slice(F.sort_array(F.array_distinct(hashed)), 1, SKETCH).alias("sketch"))
-    return sketched.select("line_id", _minima("sketch").alias("signature")).dropDuplicates(["line_id"])
+    """One or two signatures of every different line: ``line_id``, ``kind`` of shingle and ``signature``."""
+
+    def hashed(shingles: Column) -> Column:
+        return F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(x)))
+
+    words = lines.select("line_id", "line", hashed(F.regexp_extract_all("line", F.lit(ANCHORED), F.lit(1))).alias("words"))
+    few = F.when(F.size("words") < FEW, F.struct(F.lit(0).alias("kind"), hashed(_shingles("line")).alias("hashes")))
+    many = F.when(F.size("words") >= MANY, F.struct(F.lit(1).alias("kind"), F.col("words").alias("hashes")))
+    each = words.select("line_id", F.explode(F.array_compact(F.array(few, many))).alias("by"))
+    sketched = each.select("line_id", "by.kind", F.slice(F.sort_array("by.hashes"), 1, SKETCH).alias("sketch"))
+    return sketched.select("line_id", "kind", _minima("sketch").alias("signature")).dropDuplicates(["line_id", "kind"])
 
 
 def _parities(line: str) -> Column:
@@ -125,7 +135,7 @@ def _pairs_in_blocks(members: DataFrame, similarity: float) -> DataFrame:
 def similar_lines(lines: DataFrame, stages: Stages, similarity: float = 0.8) -> DataFrame:
     """``(node, component)`` for every different line that has a near-duplicate; ``lines`` as from a corpus."""
     signed = stages.write(_signatures(lines))
-    members = signed.select("line_id", F.explode(_bands("signature")).alias("bucket"))
+    members = signed.select("line_id", F.explode(_bands("signature", "kind")).alias("bucket"))
     lead = F.col("line_id").bitwiseXOR(F.col("bucket"))  # an order of its own in each bucket
     buckets = members.groupBy("bucket").agg(F.min(lead).alias("first"), F.max(lead).alias("last"), F.count("*").alias("size")).where("first <> last").select(
         F.col("bucket").alias("same"), "size", F.col("first").bitwiseXOR(F.col("bucket")).alias("first"), F.col("last").bitwiseXOR(F.col("bucket")).alias("last"))

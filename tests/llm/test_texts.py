@@ -144,6 +144,18 @@ def test_similar_lines_are_found_within_boilerplate(spark):
     assert len(kept & set(range(1500))) >= 1490 and len([i for i in kept if i >= 5000]) <= 4
 
 
+def test_short_lines_meet_their_near_copies(spark):
+    """Lines of two to eight words are found again with one more character at their end."""
+    draw = random.Random(17)
+    rows = [(i, prose(draw, 2 + i % 7)) for i in range(700)]
+    rows += [(1000 + i, x + "s") for i, x in rows]
+    kept = {r.doc_id for r in fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect() if r.text}
+    texts = dict(rows)
+    for words in range(2, 9):
+        close = [i for i in range(words - 2, 700, 7) if jaccard(texts[i], texts[1000 + i]) >= 0.8]
+        assert len(close) > 30 and sum(1000 + i in kept for i in close) <= 0.03 * len(close)
+
+
 def test_quality_of_held_out_texts(spark):
     draw = random.Random(14)
     # Made up: prose is good, the same prose with marks after each word or one repeated word is bad.
