@@ -5,21 +5,25 @@ its words' hashes stands first or last in it.  Whether a k-mer is chosen depends
 outside it, so an edit disturbs only the anchors it touches, and two texts that share a
 passage share the anchors inside it, in the same order and at the same distances.
 
-A fingerprint keeps the anchors whose hashes are the smallest.  The share of common ones
-among the smallest of two fingerprints estimates how much of the two texts is common.
+A fingerprint keeps a fixed share of the anchors, those with the smallest hashes, and their
+positions.  Common anchors count when others lie at the same distance from them in both
+texts.  Their share estimates how much of the two texts is common.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.llm.scripts import UNSPACED
 
 WORDS = 4
-KEPT = 64
-#: Hex digits that a fingerprint spends on an anchor.
-DIGITS = 12
+#: Anchors that a fingerprint keeps at least, and the hash up to which it keeps all: a quarter of them.
+KEPT, ALL_TO = 64, "3fffffffffff"
+#: Hex digits that a fingerprint spends on an anchor's hash and on its position, which starts anew after the last number.
+DIGITS, PLACE = 12, 6
 #: A word is an ideograph or a run of other visible characters, in pieces of at most 24.
 WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,24}}"
 
@@ -45,21 +49,53 @@ def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
     return hashed.withColumn(name, F.when(last >= 1, chosen).otherwise(short)).drop(words)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once and not at every mention."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def fingerprint(anchors: Column) -> Column:
-    """The ``KEPT`` smallest anchor hashes in ascending order, ``DIGITS`` hex digits each; empty without anchors."""
-    digits = F.transform(anchors, lambda x: F.substring(F.lpad(F.hex(x["hash"]), 16, "0"), 1, DIGITS))
-    return F.lower(F.array_join(F.slice(F.array_sort(F.array_distinct(digits)), 1, KEPT), ""))
+    """The kept anchors by ascending hash, each as its hash and first position in hex; empty without anchors."""
+
+    def entry(x: Column) -> Column:
+        place = F.lpad(F.hex(F.pmod(x["position"], F.lit(16**PLACE))), PLACE, "0")
+        return F.lower(F.concat(F.substring(F.lpad(F.hex(x["hash"]), 16, "0"), 1, DIGITS), place))
+
+    def firsts(found: Column) -> Column:
+        return F.filter(found, lambda x, i: (i == 0) | (F.substring(x, 1, DIGITS) != F.substring(F.get(found, i - 1), 1, DIGITS)))
+
+    different = _once(F.sort_array(F.transform(anchors, entry)), firsts)
+    return F.array_join(F.filter(different, lambda x, i: (i < KEPT) | (F.substring(x, 1, DIGITS) <= ALL_TO)), "")
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """From 0 to 1: the share of common anchors among the ``KEPT`` smallest of two fingerprints together.
+    """From 0 to 1: the share of common anchors in like positions among all that both fingerprints would keep.
 
+    A common anchor counts when another one has moved as far, or when it is the only one.
     Two empty fingerprints are alike (1), an empty one and another are not (0).
     """
-    one, other = (F.regexp_extract_all(x, F.lit(f".{{{DIGITS}}}"), F.lit(0)) for x in (first, second))
-    union = F.slice(F.array_sort(F.array_union(one, other)), 1, KEPT)
-    common = F.size(F.array_intersect(union, F.array_intersect(one, other)))
-    return F.when(first == second, F.lit(1.0)).otherwise(common / F.greatest(F.size(union), F.lit(1)))
+
+    def complete_to(x: Column) -> Column:
+        last = F.substring(x, -(DIGITS + PLACE), DIGITS)
+        return F.when(F.length(x) >= KEPT * (DIGITS + PLACE), F.greatest(last, F.lit(ALL_TO))).otherwise("g")
+
+    def entries(x: Column, side: int) -> Column:
+        return F.transform(F.regexp_extract_all(x, F.lit(f".{{{DIGITS + PLACE}}}"), F.lit(0)), lambda e: F.struct(
+            F.substring(e, 1, DIGITS).alias("hash"), F.lit(side).alias("side"), F.conv(F.substring(e, DIGITS + 1, PLACE), 16, 10).cast("int").alias("place")))
+
+    def moves(found: Column) -> Column:
+        pairs = F.filter(F.transform(found, lambda x, i: F.when(
+            x["hash"] == F.get(found, i + 1)["hash"], F.pmod(F.get(found, i + 1)["place"] - x["place"], F.lit(16**PLACE)))), lambda x: x.isNotNull())
+        return F.struct(F.size(found).alias("n"), F.sort_array(pairs).alias("moves"))
+
+    def share(x: Column) -> Column:
+        n = F.size(x["moves"])
+        alike = F.filter(x["moves"], lambda m, i: (n == 1) | F.coalesce(m == F.get(x["moves"], i + 1), F.lit(False)) | F.coalesce(m == F.get(x["moves"], i - 1), F.lit(False)))
+        return F.size(alike) / F.greatest(x["n"] - n, F.lit(1))
+
+    limit = F.least(complete_to(first), complete_to(second))
+    both = _once(limit, lambda to: F.filter(F.concat(entries(first, 0), entries(second, 1)), lambda e: e["hash"] <= to))
+    return F.when(first == second, F.lit(1.0)).otherwise(_once(_once(F.sort_array(both), moves), share))
 
 
 def with_next(docs: DataFrame, columns: list[str], blocks: int | None = None) -> DataFrame:

@@ -84,6 +84,17 @@ def test_fingerprints_follow_edits(spark):
     assert syncmers.edit_sensitivity(docs.where("false")).count() == 0
 
 
+def test_fingerprints_show_short_passages_of_long_texts(spark):
+    draw = random.Random(18)
+    one, other, passage = (prose(draw, n).split(" ") for n in (20_000, 20_000, 100))
+    changed, sharing = one[:9000] + passage + one[9100:], other[:4000] + passage + other[4100:]
+    rows = [(" ".join(one), " ".join(changed)), (" ".join(changed), " ".join(sharing)), (" ".join(one), " ".join(other))]
+    frame = spark.createDataFrame(rows, "x string, y string")
+    marked = syncmers.with_fingerprint(syncmers.with_fingerprint(frame, "x", "a"), "y", "b")
+    edited, shared, apart = (r[0] for r in marked.select(syncmers.likeness(F.col("a"), F.col("b"))).collect())
+    assert 0.95 < edited < 1 and 0 < shared < 0.05 and apart == 0
+
+
 def test_anchors_are_free_of_context(spark):
     text = prose(random.Random(11), 200)
     frame = spark.createDataFrame([(1, text), (2, "some new words before " + text)], "doc_id bigint, text string")
