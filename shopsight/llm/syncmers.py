@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from shopsight.llm.scripts import UNSPACED
 
 WORDS = 4
+#: Texts with fewer words than ``FEW`` also have every run of ``RUN`` characters as an anchor.
+FEW, RUN = 24, 4
 #: Anchors that a fingerprint keeps at least, and the hash up to which it keeps all: a quarter of them.
 KEPT, ALL_TO = 64, "3fffffffffff"
 #: Hex digits that a fingerprint spends on an anchor's hash and on its position, which starts anew after the last number.
@@ -32,7 +34,8 @@ def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: the text's anchors as structs of ``position`` (in words, from 1) and ``hash``.
 
     A text with fewer than ``WORDS`` words has one anchor, of all its words; one without
-    words, or null, has none.
+    words, or null, has none.  An edit can touch all the anchors of a text with few words, so
+    its runs of characters are anchors too, with positions in characters.
     """
     words, last = "__words", F.size("__words") - WORDS + 1
     hashed = docs.withColumn(words, F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w)))
@@ -46,7 +49,9 @@ def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
 
     chosen = F.transform(F.filter(F.sequence(F.lit(1), last), closed), anchor)
     short = F.filter(F.array(anchor(F.lit(1))), lambda x: F.size(words) > 0)
-    return hashed.withColumn(name, F.when(last >= 1, chosen).otherwise(short)).drop(words)
+    runs = F.transform(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{RUN}}}))"), F.lit(1)), lambda x, i: F.struct((i + 1).alias("position"), F.xxhash64(x).alias("hash")))
+    few = F.when((F.size(words) > 0) & (F.size(words) < FEW), runs).otherwise(F.array().cast("array<struct<position:int,hash:bigint>>"))
+    return hashed.withColumn(name, F.concat(F.when(last >= 1, chosen).otherwise(short), few)).drop(words)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

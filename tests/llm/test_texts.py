@@ -84,6 +84,13 @@ def test_fingerprints_follow_edits(spark):
     assert syncmers.edit_sensitivity(docs.where("false")).count() == 0
 
 
+def test_fingerprints_of_few_words_follow_edits(spark):
+    draw = random.Random(19)
+    rows = [(i, prose(draw, 3 + i % 8)) for i in range(160)]
+    got = syncmers.edit_sensitivity(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(got) == 160 and all(r.near_edited > 0.2 and r.near_edited > r.near_next for r in got)
+
+
 def test_fingerprints_show_short_passages_of_long_texts(spark):
     draw = random.Random(18)
     one, other, passage = (prose(draw, n).split(" ") for n in (20_000, 20_000, 100))
