@@ -26,6 +26,8 @@ from shopsight.llm.scripts import UNSPACED
 from shopsight.llm.staging import Stages
 
 SHINGLE = 5
+#: All white space, which does not count at a line's ends.
+SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Minima in a signature.  Each band takes three of them, and two bands share one at most.
 MINIMA, BAND = 16, (0, 1, 4)
 #: Smallest shingle hashes that a signature is made from.
@@ -41,7 +43,7 @@ ANCHORED = rf"(?s)(?=(.{{1,12}}))(?:[{UNSPACED}]|[^\s{UNSPACED}]{{1,16}})\s*"
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with a visible character: ``doc_id``, ``line_no`` from 0, ``line`` and its 64-bit ``line_id``."""
     cut = docs.select(F.col("doc_id").cast("bigint"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "raw"))
-    return cut.select("doc_id", "line_no", F.trim("raw").alias("line")).where("line <> ''").withColumn("line_id", F.xxhash64("line"))
+    return cut.select("doc_id", "line_no", F.btrim("raw", F.lit(SPACE)).alias("line")).where("line <> ''").withColumn("line_id", F.xxhash64("line"))
 
 
 def _minima(sketch: str) -> Column:

@@ -150,6 +150,11 @@ def jaccard(a, b):
     return len(a & b) / len(a | b)
 
 
+def test_white_space_at_line_ends_does_not_count(spark):
+    docs = spark.createDataFrame([(1, "Menu\n\t\r"), (2, "\tMenu\r\n\t\r"), (3, "\u00a0Menu")], "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in fuzzy_lines.drop_repeated_lines(docs).collect()} == {1: "Menu\n\t\r", 2: "\t\r", 3: ""}
+
+
 def test_similar_lines_are_found_within_boilerplate(spark):
     """Lines that share thirty words are not similar for that, but some have a near copy among them."""
     draw = random.Random(16)
