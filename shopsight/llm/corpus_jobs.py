@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm import fuzzy_lines, language, lexicon_bpe, packing, quality, simhash, syncmers, token_files, url_rules, vector_join
+from shopsight.llm import (
+    benchmark_overlap, fuzzy_lines, language, lexicon_bpe, packing, quality, ranked_search, simhash, syncmers, token_files, url_rules, vector_join, whitening)
 from shopsight.session import scratch_path
 
 #: Which hosts and paths to block or allow: action, host, path.
@@ -94,3 +95,22 @@ def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     encoded = lexicon_bpe.encode_documents(_table(spark, tables, "documents"))
     return lexicon_bpe.decode_documents(encoded).select(
         "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document is also in benchmark items, and a digest of which ones."""
+    found = benchmark_overlap.with_overlap(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), window=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"), F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return ranked_search.ranked_search(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), k=20)
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """All embeddings in 16 uncorrelated components of unit variance."""
+    points = whitening.fixed_point(_table(spark, tables, "embeddings"), "embedding", scale=64, offset=1_000_000)
+    return whitening.whitened(points, whitening.fit_whitening(points, most=16))
