@@ -15,7 +15,7 @@ from shopsight.operators import audit, churn, customers, enrichment, kmodes, pro
 from shopsight.operators import segmentation as seg
 from shopsight.operators import silhouette as sil
 from shopsight.session import scratch_path
-from shopsight.plans import jobs, publish
+from shopsight.plans import deliveries, jobs, publish
 from shopsight.sources import csv_files, model_store
 from shopsight.sources.tables import CUSTOMER_FEATURES, USERS_ENRICHED
 from shopsight.streaming import jobs as streams
@@ -684,12 +684,16 @@ UPSERT_CUTOFF = "2024-01-01 00:00:00"
 
 def incremental_customer_upsert(spark: SparkSession, tables_dir: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
     """Mart built before the cutoff, then merged with everything after it, clocked at the latest order."""
+    store = jobs.incremental_customer_upsert(_tables(spark, tables_dir), scratch_path(spark, "upsert"), cutoff)
+    return store.read().select(*CUSTOMER_FEATURES.fieldNames())
+
+
+def csv_delivery_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all delivered CSV files into stored copies of the account and item tables; returns the customer mart after that."""
     t = _tables(spark, tables_dir)
-    full = customers.customer_features(t.users, t.order_items, t.inventory_items, t.distribution_centers,
-                                       include_history=False)
-    as_of = full.agg(F.max("last_order_timestamp")).collect()[0][0]
-    path = jobs.incremental_customer_upsert(t, scratch_path(spark, "upsert"), cutoff, as_of)
-    return spark.read.parquet(path).select(*CUSTOMER_FEATURES.fieldNames())
+    root = scratch_path(spark, "shop")
+    deliveries.store_tables(t, root)
+    return deliveries.refresh(t.csv_lines, t.inventory_items, t.distribution_centers, root)
 
 
 # ---------------------------------------------------------------- streams

@@ -121,6 +121,24 @@ CSV_LINES = _schema(
     ("line", T.StringType(), False),
 )
 
+# Bad lines of delivered files, and the outcome of each file: ``refused`` marks one without bad
+# lines that brought an id its table already held.
+QUARANTINED_LINES = _schema(
+    ("file_name", T.StringType(), True),
+    ("line_number", T.IntegerType(), True),
+    ("line", T.StringType(), True),
+    ("reason", T.StringType(), True),
+)
+DELIVERED_FILES = _schema(
+    ("file_name", T.StringType(), True),
+    ("contents", T.DecimalType(38, 0), True),
+    ("kind", T.StringType(), True),
+    ("data_lines", T.LongType(), True),
+    ("bad_lines", T.LongType(), True),
+    ("refused", T.BooleanType(), True),
+    ("loaded", T.BooleanType(), True),
+)
+
 # The seven source tables of the shop database, in load order, and the raw CSV lines.
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "shop_distribution_centers": DISTRIBUTION_CENTERS,

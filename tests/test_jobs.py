@@ -88,21 +88,18 @@ def test_export_header_rename(spark, tables):
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_upsert_equals_rebuild(spark, folder):
     t = ShopTables(spark, tables_dir(folder))
-    full = customers.customer_features(t.users, t.order_items, t.inventory_items, t.distribution_centers,
-                                       include_history=True)
-    as_of = full.agg(F.max("last_order_timestamp")).collect()[0][0]
     out = tempfile.mkdtemp(prefix="upsert-")
-    path = jobs.incremental_customer_upsert(t, out, "2024-01-01 00:00:00", as_of)
-    merged = spark.read.parquet(path).drop("email")
+    store = jobs.incremental_customer_upsert(t, out, "2024-01-01 00:00:00")
+    merged = rows(map(tuple, store.read().drop("email").collect()))
     rebuilt = customers.customer_features(t.users, t.order_items, t.inventory_items, t.distribution_centers,
-                                          as_of=as_of)
-    assert rows(map(tuple, merged.collect())) == rows(map(tuple, rebuilt.collect()))
-    again = jobs.upsert_customers(
-        spark.read.parquet(path), t.users, t.order_items, t.inventory_items, t.distribution_centers,
-        t.users.where(F.col("created_at") >= "2024-01-01"), t.order_items.where(F.col("created_at") >= "2024-01-01"),
-        as_of,
-    )
-    assert rows(map(tuple, again.drop("email").collect())) == rows(map(tuple, merged.collect()))
+                                          latest_order_clock=True)
+    assert merged == rows(map(tuple, rebuilt.collect()))
+    new = F.col("created_at") >= "2024-01-01"
+    store.merge(t.users, t.order_items, t.inventory_items, t.distribution_centers, t.users.where(new), t.order_items.where(new))
+    assert rows(map(tuple, store.read().drop("email").collect())) == merged
+    as_of = "2026-03-04 05:06:07"
+    later = customers.customer_features(t.users, t.order_items, t.inventory_items, t.distribution_centers, as_of=as_of)
+    assert rows(map(tuple, store.read(as_of).drop("email").collect())) == rows(map(tuple, later.collect()))
 
 
 def test_audit_counts_planted_violations(spark):
