@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.operators import audit, churn, customers, enrichment, kmodes, profiling, reports, retargeting, retention
+from shopsight.operators import audit, category_paths, churn, customers, enrichment, kmodes, profiling, reports, retargeting, retention
+from shopsight.operators import clusterer_sweep as sweeps
 from shopsight.operators import segmentation as seg
 from shopsight.operators import silhouette as sil
 from shopsight.session import scratch_path
@@ -164,6 +165,13 @@ def retargeting_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retargeting.retargeting_offers(t.users, t.order_items, t.inventory_items, t.distribution_centers, t.products)
 
 
+def category_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category sequences that at least 2 % of all buyers follow."""
+    t = _tables(spark, tables_dir)
+    items = customers.stocked_customer_items(t.order_items, t.users, t.inventory_items, t.distribution_centers)
+    return category_paths.category_sequences(items.select("email", "order_id", "created_at", "product_category"), min_percent=2)
+
+
 def monthly_sales_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     items = enrichment.distinct_items(t.order_items)
@@ -509,6 +517,17 @@ def order_value_kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seg.kmeans_sweep(train, cols)
 
 
+def clusterer_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two kinds of clusterers on the loyalty features, each for 2 to 20 clusters."""
+    mart = customer_mart(spark, tables_dir, include_history=False)
+    scaled, cols, _model = seg.loyalty_training(mart)
+    train = materialize(scaled.join(mart.select("id", *seg.LOYALTY_FEATURES), "id"))
+    settings = [{"n_clusters": k} for k in range(2, 21)]
+    return profiling.union_all([
+        sweeps.clusterer_sweep(train, seg.LOYALTY_FEATURES, cols, name, fit, settings, model_root(spark))
+        for name, fit in (("kmeans", sweeps.kmeans), ("gaussian_mixture", sweeps.gaussian_mixture))])
+
+
 def loyalty_points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
     """Repeat buyers with both loyalty features, in model space, with their loyalty cluster."""
     loyalty, _ = fitted_models(spark, tables_dir)
