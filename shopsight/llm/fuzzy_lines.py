@@ -1,102 +1,136 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are compared by their sets of ``SHINGLE`` consecutive characters.  A MinHash signature
-is cut into bands, and lines that agree in a band share a bucket.  Lines of many words are
-signed by longer shingles that begin at words, lines of few words by the shingles that are
-compared, and lines between the two by both.
-
-Each line of a bucket is first compared with two leaders of it by the exact Jaccard
-similarity of all their shingles.  Leaders differ from band to band, which ties large groups
-together many times over.  Where that leaves a bucket in several components, as with lines
-that share boilerplate without being similar, all its lines of different components are
-compared, in blocks.  Connected lines form a component, and one line of each component stays.
-
-All steps are DataFrame operations.
+Lines are compared by their sets of ``SHINGLE`` consecutive characters.  A MinHash signature of the same
+shingles is cut into bands, and lines that agree in a band share a bucket.
+
+Each line of a bucket is first compared with two leaders of it by exact Jaccard similarity.  Where
+that leaves a bucket in several components, the lines outside its largest component are compared with
+changing members of that one, until this joins nothing more.  What is still apart then, as lines that
+share boilerplate without being similar, is compared with all lines of the bucket, in blocks.
+Connected lines form a component, and one line of each component stays.
+
+Signatures and similarities are worked out by NumPy on batches of lines, all else by DataFrame operations.
 """
 
 from __future__ import annotations
 
 import random
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsight.llm.arrow import slices
 from shopsight.llm.components import connected_components
-from shopsight.llm.scripts import UNSPACED
 from shopsight.llm.staging import Stages
 
 SHINGLE = 5
 #: All white space, which does not count at a line's ends.
 SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Minima in a signature.  Each band takes three of them, and two bands share one at most.
-MINIMA, BAND = 16, (0, 1, 4)
-#: Smallest shingle hashes that a signature is made from.
-SKETCH = 24
-#: Lines with fewer different word shingles than ``FEW`` are signed by all their shingles, those with ``MANY`` or more by word shingles.
-FEW, MANY = 16, 12
+#: Minima in a signature.  Each band takes four of them, and two bands share one at most.
+MINIMA, BAND = 16, (0, 1, 4, 6)
 #: Lines of a large bucket that are compared with as many others in one go.
 BLOCK = 500
-#: At each word, or each character of a script without spaces, the next twelve characters.
-ANCHORED = rf"(?s)(?=(.{{1,12}}))(?:[{UNSPACED}]|[^\s{UNSPACED}]{{1,16}})\s*"
+#: Bytes of text that are shingled at once.
+SLICE = 1 << 20
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with a visible character: ``doc_id``, ``line_no`` from 0, ``line`` and its 64-bit ``line_id``."""
-    cut = docs.select(F.col("doc_id").cast("bigint"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "raw"))
-    return cut.select("doc_id", "line_no", F.btrim("raw", F.lit(SPACE)).alias("line")).where("line <> ''").withColumn("line_id", F.xxhash64("line"))
-
+    """Every line with a visible character: ``doc_id``, ``text_id``, ``line_no`` from 0, ``line`` and its 64-bit ``line_id``."""
+    text = F.col("text").cast("string")
+    cut = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_id"), F.posexplode(F.split(text, "\n")).alias("line_no", "raw"))
+    line = F.btrim("raw", F.lit(SPACE)).alias("line")
+    return cut.select("doc_id", "text_id", "line_no", line).where("line <> ''").withColumn("line_id", F.xxhash64("line"))
+
+
+def shingle_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every shingle of every line, and where each line's begin; a line of up to ``SHINGLE`` characters is one shingle."""
+    size = pc.utf8_length(lines).to_numpy(zero_copy_only=False).astype(np.int64)
+    codes = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+    codes = np.concatenate((codes, np.zeros(SHINGLE, np.uint64)))
+    hashes = np.zeros(len(codes) - SHINGLE, np.uint64)
+    for i in range(SHINGLE):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[i : len(codes) - SHINGLE + i]
+    ends = np.cumsum(size)
+    for i in np.flatnonzero(size < SHINGLE).tolist():  # these must not reach into the next line
+        value = 0
+        for c in (*codes[ends[i] - size[i] : ends[i]].tolist(), *[0] * (SHINGLE - int(size[i]))):
+            value = (value * 0x9E3779B97F4A7C15 + c) % (1 << 64)
+        hashes[ends[i] - size[i]] = value
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(32)
+    kept = np.maximum(size - SHINGLE + 1, 1)
+    inside = np.ones(len(hashes), bool)
+    for k in range(1, SHINGLE):
+        inside[(ends - k)[kept <= size - k]] = False
+    return hashes[inside], np.cumsum(kept) - kept
+
+
+def signatures(lines: pa.Array) -> np.ndarray:
+    """The smallest shingle hash of each line in each of ``MINIMA`` random orders."""
+    hashes, starts = shingle_hashes(lines)
+    draw = random.Random(11)
+    low, high = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
+    out = np.zeros((len(lines), MINIMA), np.uint32)
+    for n in range(MINIMA):
+        one, other = (np.uint32(draw.getrandbits(32) | 1) for _ in range(2))
+        out[:, n] = np.minimum.reduceat(low * one ^ high * other, starts)
+    return out.view(np.int32)
 
-def _minima(sketch: str) -> Column:
-    """The signature: the smallest hash in each of several random orders.
 
-    Each order hashes anew.  Exclusive-or with constants would favour the same isolated
-    hashes in all orders, and lines that differ in these would share no band.
-    """
-    draw = random.Random(11)
-    orders = [draw.getrandbits(64) - (1 << 63) for _ in range(MINIMA)]
+def _signatures(lines: DataFrame) -> DataFrame:
+    """The ``signature`` of every different line by ``line_id``."""
 
-    def least(order: int) -> Column:
-        return F.shiftright(F.array_min(F.transform(sketch, lambda x: F.xxhash64(x, F.lit(order)))), 32).cast("int")
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "line", SLICE):
+            found = signatures(part.column("line"))
+            places = pa.array(np.arange(len(found) + 1, dtype=np.int32) * MINIMA)
+            yield pa.RecordBatch.from_arrays([part.column("line_id"), pa.ListArray.from_arrays(places, pa.array(found.ravel()))], ["line_id", "signature"])
 
-    return F.array(*map(least, orders))
+    return lines.select("line_id", "line").mapInArrow(run, "line_id bigint, signature array<int>").dropDuplicates(["line_id"])
 
 
-def _bands(signature: str, kind: str) -> Column:
-    """A key for each band: a hash of the kind of shingle, the band's number and its minima."""
-    return F.array(*(F.xxhash64(F.col(kind), F.lit(n), *(F.get(signature, F.lit((n + i) % MINIMA)) for i in BAND)) for n in range(MINIMA)))
+def _bands() -> Column:
+    """A key for each band: a hash of the band's number and its minima."""
+    return F.array(*(F.xxhash64(F.lit(n), *(F.get("signature", F.lit((n + i) % MINIMA)) for i in BAND)) for n in range(MINIMA)))
 
 
-def _shingles(line: str) -> Column:
-    """The set of a line's character shingles; a shorter line is one shingle."""
-    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.when(F.length(line) > SHINGLE, F.array_distinct(found)).otherwise(F.array(line))
+def similarities(one: pa.Array, other: pa.Array) -> np.ndarray:
+    """The Jaccard similarity of the shingle sets of each pair of lines."""
+    keys = []
+    for side, lines in enumerate((one, other)):
+        hashes, starts = shingle_hashes(lines)
+        pair = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(np.append(starts, len(hashes))))
+        # The pair, what is left of the hash beside it, and the side.
+        keys.append(pair << np.uint64(44) | hashes >> np.uint64(21) << np.uint64(1) | np.uint64(side))
+    keys = np.sort(np.concatenate(keys))
+    keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
+    shared = (keys[1:] ^ keys[:-1]) == 1
+    pair = (keys >> np.uint64(44)).astype(np.int64)
+    both = np.bincount(pair[1:][shared], minlength=len(one))
+    return both / (np.bincount(pair, minlength=len(one)) - both)
 
 
 def _close(candidates: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The candidate pairs whose lines are similar enough."""
+    """The candidate pairs ``a`` and ``b`` whose lines are similar enough."""
     one = texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a"))
     other = texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b"))
-    # One array element holds both sets, so that each is made once and not at every mention.
-    sets = F.array(F.struct(_shingles("line_a").alias("a"), _shingles("line_b").alias("b")))
 
-    def alike(x: Column) -> Column:
-        return (1 + similarity) * F.size(F.array_intersect(x["a"], x["b"])) >= similarity * (F.size(x["a"]) + F.size(x["b"])) - 1e-9
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "line_a", SLICE):
+            yield part.select(["a", "b"]).filter(pa.array(similarities(part.column("line_a"), part.column("line_b")) >= similarity - 1e-9))
 
-    return candidates.join(one, "a").join(other, "b").where(F.exists(sets, alike)).select("a", "b")
+    return candidates.join(one, "a").join(other, "b").select("a", "b", "line_a", "line_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _signatures(lines: DataFrame) -> DataFrame:
-    """One or two signatures of every different line: ``line_id``, ``kind`` of shingle and ``signature``."""
-
-    def hashed(shingles: Column) -> Column:
-        return F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(x)))
-
-    words = lines.select("line_id", "line", hashed(F.regexp_extract_all("line", F.lit(ANCHORED), F.lit(1))).alias("words"))
-    few = F.when(F.size("words") < FEW, F.struct(F.lit(0).alias("kind"), hashed(_shingles("line")).alias("hashes")))
-    many = F.when(F.size("words") >= MANY, F.struct(F.lit(1).alias("kind"), F.col("words").alias("hashes")))
-    each = words.select("line_id", F.explode(F.array_compact(F.array(few, many))).alias("by"))
-    sketched = each.select("line_id", "by.kind", F.slice(F.sort_array("by.hashes"), 1, SKETCH).alias("sketch"))
-    return sketched.select("line_id", "kind", _minima("sketch").alias("signature")).dropDuplicates(["line_id", "kind"])
+def _shingles(line: str) -> Column:
+    """The set of a line's character shingles; a shorter line is one shingle."""
+    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
+    return F.when(F.length(line) > SHINGLE, F.array_distinct(found)).otherwise(F.array(line))
 
 
 def _parities(line: str) -> Column:
@@ -119,48 +153,66 @@ def _parities(line: str) -> Column:
 def _pairs_in_blocks(members: DataFrame, similarity: float) -> DataFrame:
     """Pairs of different components in a bucket that may be similar.
 
-    ``members`` has ``bucket``, its ``size``, ``line_id``, ``component`` and ``cells``.  A bucket is
-    dealt into blocks, and each two blocks meet in a place of their own, so no task gets a whole
-    large bucket.
+    ``members`` has ``bucket``, its ``size``, ``line_id``, ``component``, whether that is ``outside`` the
+    bucket's largest one, and ``cells``.  Each pair has a line outside.  A bucket is dealt into blocks,
+    and each two blocks meet in a place of their own, so no task gets a whole large bucket.
     """
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    line = F.struct("line_id", "component", "outside", "cells")
     dealt = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int"))
-    one = dealt.select("bucket", "block", F.explode(F.sequence(F.col("block"), F.col("blocks") - 1)).alias("with"), F.struct("line_id", "component", "cells").alias("x"))
-    other = dealt.select("bucket", F.explode(F.sequence(F.lit(0), F.col("block"))).alias("block"), F.col("block").alias("with"), F.struct("line_id", "component", "cells").alias("y"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    one = dealt.where("outside").select("bucket", "block", every.alias("with"), line.alias("x"))
+    other = dealt.select("bucket", every.alias("block"), F.col("block").alias("with"), line.alias("y"))
     apart = sum((F.bit_count(F.col(f"x.cells.w{n}").bitwiseXOR(F.col(f"y.cells.w{n}"))) for n in range(4)), F.lit(0))
     most = (1 - similarity) / (1 + similarity) * (F.col("x.cells.n") + F.col("y.cells.n")) + 1e-9
-    once = (F.col("block") < F.col("with")) | (F.col("x.line_id") < F.col("y.line_id"))
+    once = ~F.col("y.outside") | (F.col("x.line_id") < F.col("y.line_id"))
     met = one.join(other, ["bucket", "block", "with"]).where(once & (F.col("x.component") != F.col("y.component")) & (apart <= most))
     return met.select(F.greatest("x.line_id", "y.line_id").alias("a"), F.least("x.line_id", "y.line_id").alias("b")).distinct()
 
 
+def _still_split(placed: DataFrame) -> DataFrame:
+    """The lines of buckets in several components, and whether each is ``outside`` its bucket's largest one."""
+    sizes = placed.groupBy(F.col("bucket").alias("same"), "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("same").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("all")).where("top.n < all")
+    joined = placed.drop("outside").join(largest, F.col("bucket") == F.col("same"))
+    return joined.select("bucket", "size", "line_id", "component", (F.col("component") != F.col("top.component")).alias("outside"))
+
+
 def similar_lines(lines: DataFrame, stages: Stages, similarity: float = 0.8) -> DataFrame:
     """``(node, component)`` for every different line that has a near-duplicate; ``lines`` as from a corpus."""
-    signed = stages.write(_signatures(lines))
-    members = signed.select("line_id", F.explode(_bands("signature", "kind")).alias("bucket"))
+    members = stages.write(_signatures(lines)).select("line_id", F.explode(_bands()).alias("bucket"))
     lead = F.col("line_id").bitwiseXOR(F.col("bucket"))  # an order of its own in each bucket
     buckets = members.groupBy("bucket").agg(F.min(lead).alias("first"), F.max(lead).alias("last"), F.count("*").alias("size")).where("first <> last").select(
         F.col("bucket").alias("same"), "size", F.col("first").bitwiseXOR(F.col("bucket")).alias("first"), F.col("last").bitwiseXOR(F.col("bucket")).alias("last"))
     buckets = stages.write(buckets)
-    met = members.join(buckets, F.col("bucket") == F.col("same")).select("line_id", F.explode(F.array("first", "last")).alias("leader"))
-    candidates = stages.write(met.where("line_id <> leader").select(
+    met = stages.write(members.join(buckets, F.col("bucket") == F.col("same")).select("bucket", "size", "line_id", "first", "last"))
+    candidates = stages.write(met.select("line_id", F.explode(F.array("first", "last")).alias("leader")).where("line_id <> leader").select(
         F.greatest("line_id", "leader").alias("a"), F.least("line_id", "leader").alias("b")).distinct())
-    # Two leaders see every pair of a bucket of three.
-    large = stages.write(members.join(buckets.where("size > 3"), F.col("bucket") == F.col("same")).select("bucket", "size", "line_id"))
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    stages.drop_older(2)
     texts = stages.write(lines.select("line_id", "line").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"]))
     links = stages.write(_close(candidates, texts, similarity))
     groups = connected_components(links, "a", "b")
-    if large.isEmpty():
-        return groups
-    placed = stages.write(large.join(groups, F.col("line_id") == F.col("node"), "left").select(
-        "bucket", "size", "line_id", F.coalesce("component", "line_id").alias("component")))
-    split = placed.groupBy(F.col("bucket").alias("same")).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    left = stages.write(placed.join(split, F.col("bucket") == F.col("same"), "left_semi"))
-    cells = stages.write(texts.join(left.select("line_id").distinct(), "line_id", "left_semi").select("line_id", _parities("line").alias("cells")))
-    more = _close(stages.write(_pairs_in_blocks(left.join(cells, "line_id"), similarity)), texts, similarity)
-    return connected_components(links.unionByName(more), "a", "b")
+    # Two leaders see every pair of a bucket of three.
+    placed = met.where("size > 3").join(groups, F.col("line_id") == F.col("node"), "left").select(
+        "bucket", "size", "line_id", F.coalesce("component", "line_id").alias("component"))
+    left, turn = stages.write(_still_split(placed)), 0
+    while not left.isEmpty():
+        turn += 1
+        order = F.struct(F.xxhash64("line_id", "bucket", F.lit(turn)), "line_id", "component")
+        asked = left.where("NOT outside").groupBy(F.col("bucket").alias("same")).agg(F.array(F.min(order), F.max(order)).alias("leaders"))
+        pairs = left.where("outside").join(asked, F.col("bucket") == F.col("same")).select("line_id", "component", F.explode("leaders").alias("leader"))
+        pairs = stages.write(pairs.select(F.col("line_id").alias("a"), F.col("leader.line_id").alias("b"), "component", F.col("leader.component").alias("into")).distinct())
+        found = stages.write(_close(pairs.select("a", "b"), texts, similarity))
+        if found.isEmpty():
+            cells = texts.join(left.select("line_id").distinct(), "line_id", "left_semi").select("line_id", _parities("line").alias("cells"))
+            rest = stages.write(_pairs_in_blocks(left.join(stages.write(cells), "line_id"), similarity))
+            links = links.unionByName(_close(rest, texts, similarity))
+            break
+        links = links.unionByName(found)
+        merged = connected_components(pairs.join(found, ["a", "b"]).select("component", "into"), "component", "into")
+        moved = left.join(merged.withColumnRenamed("component", "now"), F.col("component") == F.col("node"), "left")
+        left = stages.write(_still_split(moved.select("bucket", "size", "line_id", F.coalesce("now", "component").alias("component"))))
+    return connected_components(links, "a", "b") if turn else groups
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -171,19 +223,21 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     does not count, and blank lines stay.  ``text`` loses the other lines and ``n_chars``,
     where there is one, is the new length; all other columns and all rows stay.  A text
     that consists of repeated lines becomes empty; null and empty texts stay as they are.
-    Rows without ``doc_id`` keep all their lines, and rows that share one lose the same.
+    Rows without ``doc_id`` keep all their lines.  Rows that share one are told apart by their
+    texts, and lose the same lines if these are equal too.
     """
     stages = Stages(docs.sparkSession, "lines")
     lines = _lines(docs)
     groups = similar_lines(lines, stages, similarity)
-    places = stages.write(lines.select("doc_id", "line_no", "line_id").join(groups, F.col("line_id") == F.col("node"), "left").select(
-        "doc_id", "line_no", F.coalesce("component", "line_id").alias("component")))
-    repeated = stages.write(places.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1").select(
-        F.col("component").alias("same"), F.col("first.doc_id").alias("first_doc"), F.col("first.line_no").alias("first_line")))
-    dropped = places.join(repeated, F.col("component") == F.col("same")).where(
-        ~(F.col("doc_id").eqNullSafe(F.col("first_doc")) & (F.col("line_no") == F.col("first_line"))))
-    by_doc = stages.write(dropped.groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_set("line_no").alias("__dropped")))
-    joined = docs.join(by_doc, docs["doc_id"] == F.col("__doc"), "left").withColumn("__lines", F.split("text", "\n"))
+    places = stages.write(lines.select("doc_id", "text_id", "line_no", "line_id").join(groups, F.col("line_id") == F.col("node"), "left").select(
+        F.struct("doc_id", "text_id", "line_no").alias("place"), F.coalesce("component", "line_id").alias("component")))
+    repeated = stages.write(places.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").select(
+        F.col("component").alias("same"), "first"))
+    dropped = places.join(repeated, F.col("component") == F.col("same")).where(~F.col("place").eqNullSafe(F.col("first")))
+    by_doc = stages.write(dropped.groupBy(F.col("place.doc_id").alias("__doc"), F.col("place.text_id").alias("__text")).agg(
+        F.collect_set("place.line_no").alias("__dropped")))
+    same = (docs["doc_id"] == F.col("__doc")) & (F.xxhash64(docs["text"].cast("string")) == F.col("__text"))
+    joined = docs.join(by_doc, same, "left").withColumn("__lines", F.split("text", "\n"))
     stays = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__dropped")
     text = F.when(F.col("__dropped").isNull(), F.col("text")).otherwise(F.array_join(F.transform(stays, lambda i: F.get("__lines", i)), "\n"))
     changed = joined.withColumn("text", text)

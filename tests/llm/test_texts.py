@@ -214,3 +214,57 @@ def test_scores_of_no_documents(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert quality.with_quality(none, quality.fit_model(quality.terms(pa.array(["a b"])), np.array([1]))).count() == 0
     assert language.with_language(none, language.fit_model(["a", "b"], ["x", "y"])).count() == 0
+
+
+def test_shingle_signatures_and_similarities():
+    draw = random.Random(21)
+    lines = ["a", "abcde", "abcdef", "日本語のテキスト", "aaaaaaaaaa", "", "ab"] + [prose(draw, n) for n in (1, 3, 20)]
+    lines = [x for x in lines if x]
+    sets = [{x[i : i + 5] for i in range(len(x) - 4)} or {x} for x in lines]
+    hashes, starts = fuzzy_lines.shingle_hashes(pa.array(lines))
+    found = [set(x.tolist()) for x in np.split(hashes, starts[1:])]
+    assert [len(x) for x in found] == [len(x) for x in sets]
+    known = {}
+    for line, own in zip(lines, found):
+        for i in range(max(len(line) - 4, 1)):
+            assert known.setdefault(line[i : i + 5], hashes[starts[lines.index(line)] + i]) in own
+    other = lines[::-1]
+    want = [len(a & b) / len(a | b) for a, b in zip(sets, sets[::-1])]
+    assert np.allclose(fuzzy_lines.similarities(pa.array(lines), pa.array(other)), want)
+    equal = fuzzy_lines.signatures(pa.array(lines + lines))
+    assert (equal[: len(lines)] == equal[len(lines) :]).all()
+
+
+def test_near_copies_with_more_words_meet(spark):
+    """Lines of 11 words whose copies have five one-letter words more."""
+    draw = random.Random(22)
+    lines = [" ".join("".join(draw.choices("abcdefghijklmnop", k=9)) for _ in range(11)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(lines + [x + " a b c d e" for x in lines])), "doc_id bigint, text string")
+    kept = {r.doc_id for r in fuzzy_lines.drop_repeated_lines(docs).collect() if r.text}
+    assert kept == set(range(200))
+
+
+def test_own_lines_stay_where_ids_repeat(spark):
+    draw = random.Random(23)
+    shared, one, two = (prose(draw, 12) for _ in range(3))
+    rows = [(1, shared), (2, f"{shared}\n{one}"), (2, f"{two}\n{shared}"), (2, f"{two}\n{shared}")]
+    kept = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted([shared, one, two, two])
+
+
+def test_line_components_equal_brute_force(spark):
+    """A family of lines around the limit of similarity, and lines that only share its boilerplate."""
+    draw = random.Random(24)
+    base = prose(draw, 40).split(" ")
+    lines = []
+    for i in range(400):
+        words = list(base)
+        for _ in range(draw.choice((1, 3, 5, 12))):
+            words[draw.randrange(40)] = prose(draw, 1, "klmnop")
+        lines.append(" ".join(words))
+    sets = [{x[i : i + 5] for i in range(len(x) - 4)} for x in lines]
+    links = [(i, j) for i in range(400) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    label = reachable(range(400), links)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    kept = {r.doc_id for r in fuzzy_lines.drop_repeated_lines(docs).collect() if r.text}
+    assert kept == set(label.values()) and 50 < len(kept) < 350
