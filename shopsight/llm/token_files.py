@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from shopsight.llm.arrow import slices
 from shopsight.llm.words import IDS, encoder, tokenizer_text
 
+#: Bytes of text encoded at once; encoding takes many times that in memory.
+SLICE = 1 << 20
 SCHEMA = "doc_id bigint, shard int, start_in_shard bigint, n_tokens bigint, tokens array<int>"
 
 
@@ -37,7 +39,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE):
             ids = [x + end for x in encoder(tokenizer).encode(part.column("text").to_pylist())]
             lengths = np.array([len(x) // 4 for x in ids], np.int64)
             ends = np.cumsum(lengths)
