@@ -103,14 +103,15 @@ def likeness(first: Column, second: Column) -> Column:
     return F.when(first == second, F.lit(1.0)).otherwise(_once(_once(F.sort_array(both), moves), share))
 
 
-def with_next(docs: DataFrame, columns: list[str], blocks: int | None = None) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], blocks: int | None = None, prepare: Callable[[DataFrame], DataFrame] = lambda x: x) -> DataFrame:
     """Add ``next_<column>`` from the document that follows by ``doc_id``; the first follows the last.
 
     The corpus is cut into ranges of ``doc_id`` that begin at ids found by quantiles.  The
     document that begins a range is also sent to the range before, so each range is complete
     in itself and no row passes through one task.  Rows with equal ``doc_id`` follow each
     other by their columns, and rows without one come first.  ``blocks`` defaults to several
-    for each shuffle partition, so partitions get about equal shares.
+    for each shuffle partition, so partitions get about equal shares.  ``prepare`` can add
+    columns to the rows once they are dealt out, which spares these the shuffle.
     """
     blocks = blocks or max(1024, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cuts = docs.select(F.col("doc_id").cast("bigint")).agg(
@@ -123,11 +124,12 @@ def with_next(docs: DataFrame, columns: list[str], blocks: int | None = None) ->
     is_first = F.coalesce(F.element_at(begins, F.col("__block")) == F.col("doc_id"), F.lit(False))
     own = F.struct(F.lit(0).alias("guest"), F.col("__block").alias("block"))
     sent = F.when(is_first, F.array(own, F.struct(F.lit(1).alias("guest"), before.alias("block")))).otherwise(F.array(own))
-    order = Window.partitionBy("__at.block").orderBy("__at.guest", F.col("doc_id").asc_nulls_first(), *columns)
-    followed = placed.withColumn("__at", F.explode(sent)).drop("__block")
+    order = Window.partitionBy("__to").orderBy("__guest", F.col("doc_id").asc_nulls_first(), *columns)
+    followed = placed.withColumn("__at", F.explode(sent)).select(*docs.columns, F.col("__at.guest").alias("__guest"), F.col("__at.block").alias("__to"))
+    followed = prepare(followed.repartition("__to"))
     ahead = F.lead(F.struct(*columns)).over(order)
-    return followed.withColumn("__next", ahead).where("__at.guest = 0").select(
-        *docs.columns, *(F.col("__next")[x].alias(f"next_{x}") for x in columns))
+    return followed.withColumn("__next", ahead).where("__guest = 0").select(
+        *(x for x in followed.columns if x not in ("__guest", "__to")), *(F.col("__next")[x].alias(f"next_{x}") for x in columns))
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
@@ -144,7 +146,7 @@ def edit_sensitivity(docs: DataFrame, share: int = 4) -> DataFrame:
     null text is an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    pairs = with_next(with_fingerprint(texts, "text", "fingerprint"), ["text", "fingerprint"])
+    pairs = with_next(texts, ["text", "fingerprint"], prepare=lambda x: with_fingerprint(x, "text", "fingerprint"))
     size = F.length("text")
     cut = F.floor(size / share).cast("int")
     edited = pairs.withColumn("n_chars", size).withColumn(
