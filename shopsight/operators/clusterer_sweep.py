@@ -38,7 +38,7 @@ def kmeans(points: DataFrame, cols: Sequence[str], seed: int, n_clusters: int) -
     return PipelineModel([SQLTransformer(statement=f"SELECT *, array_min(array({options})).i AS cluster FROM __THIS__")]), error
 
 
-def gaussian_mixture(points: DataFrame, cols: Sequence[str], seed: int, n_clusters: int, starts: int = 2) -> tuple[PipelineModel, None]:
+def gaussian_mixture(points: DataFrame, cols: Sequence[str], seed: int, n_clusters: int, starts: int = 1) -> tuple[PipelineModel, None]:
     """A mixture of normal distributions; a row's cluster is its most probable component.
 
     The likeliest of ``starts`` fits from different random starts is taken.

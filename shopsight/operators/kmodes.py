@@ -54,11 +54,13 @@ def fit_kmodes(df: DataFrame, k: int, features: Sequence[str] = CATEGORICAL_FEAT
                prepared: bool = False) -> tuple[list[list[str]], int, int]:
     """Modes, total mismatch cost and iterations run.  ``prepared`` marks input already from ``_prepared``.
 
-    Iterations end when the modes equal those of an earlier one, so ties cannot keep them going.
+    Without rows there are no modes.  Iterations end when the modes equal those of an earlier one, so ties cannot keep them going.
     """
     features = list(features)
     rows = df if prepared else materialize(_prepared(df, features))
     modes = _initial_modes(rows, features, k, seed)
+    if not modes:
+        return [], 0, 0
     iterations, seen = 0, []
     while modes not in seen:
         seen.append(modes)

@@ -203,7 +203,9 @@ def fit_pca(scaled: DataFrame, cols: Sequence[str]):
 
 
 def nearest_centre(coords: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
-    """Index of the nearest centre by Euclidean distance, ties to the lowest index; NULL for a NULL coordinate."""
+    """Index of the nearest centre by Euclidean distance, ties to the lowest index; NULL for a NULL coordinate or without centres."""
+    if not centres:
+        return F.lit(None).cast("int")
     options = []
     for idx, c in enumerate(centres):
         terms = [(x - F.lit(float(v))) * (x - F.lit(float(v))) for x, v in zip(coords, c)]
@@ -269,11 +271,13 @@ def _lloyd(points: DataFrame, cols: Sequence[str], centres: list[list[float]]) -
 def fit_kmeans(points: DataFrame, cols: Sequence[str], k: int, seed: int = SEED, max_iter: int = 300):
     """k-means on the ``cols`` of ``points`` (NULL-free).  Returns centres, sizes and inertia.
 
-    There are ``k`` centres, or as many as there are distinct points when those are fewer.
+    There are ``k`` centres, or as many as there are distinct points when those are fewer; none without points.
 
     MLlib (k-means|| initialisation, ``max_iter`` Lloyd iterations) finds the
     clustering; exact Lloyd steps then settle it so it is a true fixed point.
     """
+    if points.isEmpty():
+        return [], [], 0.0
     assembled = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features").fit(assembled)
     centres = [[float(x) for x in c] for c in model.clusterCenters()]

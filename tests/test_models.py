@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shopsight.operators import customers
 from shopsight.operators import segmentation as seg
 from shopsight.operators import silhouette as sil
 from shopsight.plans import runs
@@ -133,3 +134,25 @@ def test_kmodes_end_at_settled_modes(spark, monkeypatch):
     rows = spark.createDataFrame([(f"{n:02}",) for n in range(25)], "step string").coalesce(1)
     modes, _, iterations = kmodes.fit_kmodes(rows, 2, ["step"])
     assert modes == [["24"], ["00"]] and iterations == 25
+
+
+def test_shop_without_repeat_buyers(spark):
+    """Models are empty and every customer still gets a row."""
+    from shopsight.operators import kmodes
+    from tests.golden import golden_tables
+
+    t = golden_tables(spark)
+    items = t["shop_order_items"].where("id IN (6, 9)")
+    once = customers.customer_features(t["shop_users"], items, t["shop_inventory_items"], t["shop_distribution_centers"], latest_order_clock=True)
+    loyalty, order_value = seg.fit_loyalty_model(once), seg.fit_order_value_model(once)
+    assert seg.model_table(loyalty, spark).count() == seg.model_table(order_value, spark).count() == 0
+    root = tempfile.mkdtemp(prefix="models-")
+    model_store.save_model(spark, loyalty, root)
+    assert model_store.load_model(spark, "loyalty", root) == loyalty
+    got = {r.id: (r.loyalty_segment, r.order_value_segment) for r in seg.segment_customers(once, loyalty, order_value).collect()}
+    assert got == {2: ("Never Ordered", None), 3: ("One-Off Purchasers", None), 4: ("Never Ordered", None), 5: ("One-Off Purchasers", None), 6: ("Never Ordered", None)}
+    later = once.withColumn("n_orders", F.lit(2))  # scored by a model without clusters
+    assert {r.loyalty_segment for r in seg.segment_customers(later, loyalty, order_value).collect()} == {None}
+    train, cols, _ = seg.loyalty_training(once)
+    assert [(r.k, r.centres, r.silhouette) for r in seg.kmeans_sweep(train, cols, (2, 3)).orderBy("k").collect()] == [(2, [], None), (3, [], None)]
+    assert {r.cost for r in kmodes.kmodes_sweep(seg.repeat_buyers(once), (2,)).collect()} == {0.0}
