@@ -5,7 +5,7 @@ shingles is cut into bands, and lines that agree in a band share a bucket.
 
 Each line of a bucket is first compared with two leaders of it by exact Jaccard similarity.  Where
 that leaves a bucket in several components, the lines outside its largest component are compared with
-changing members of that one, until this joins nothing more.  What is still apart then, as lines that
+changing members of that one, for as long as this joins many.  What is still apart then, as lines that
 share boilerplate without being similar, is compared with all lines of the bucket, in blocks.
 Connected lines form a component, and one line of each component stays.
 
@@ -30,8 +30,10 @@ from shopsight.llm.staging import Stages
 SHINGLE = 5
 #: All white space, which does not count at a line's ends.
 SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Minima in a signature.  Each band takes four of them, and two bands share one at most.
-MINIMA, BAND = 16, (0, 1, 4, 6)
+#: Minima in a signature.  Each band takes six of them, and two bands share few.
+MINIMA, BAND = 24, (0, 1, 4, 9, 11, 17)
+#: Leaders are changed while at least one in so many comparisons joins something.
+WORTHWHILE = 20
 #: Lines of a large bucket that are compared with as many others in one go.
 BLOCK = 500
 #: Bytes of text that are shingled at once.
@@ -203,15 +205,15 @@ def similar_lines(lines: DataFrame, stages: Stages, similarity: float = 0.8) ->
         pairs = left.where("outside").join(asked, F.col("bucket") == F.col("same")).select("line_id", "component", F.explode("leaders").alias("leader"))
         pairs = stages.write(pairs.select(F.col("line_id").alias("a"), F.col("leader.line_id").alias("b"), "component", F.col("leader.component").alias("into")).distinct())
         found = stages.write(_close(pairs.select("a", "b"), texts, similarity))
-        if found.isEmpty():
-            cells = texts.join(left.select("line_id").distinct(), "line_id", "left_semi").select("line_id", _parities("line").alias("cells"))
-            rest = stages.write(_pairs_in_blocks(left.join(stages.write(cells), "line_id"), similarity))
-            links = links.unionByName(_close(rest, texts, similarity))
-            break
         links = links.unionByName(found)
         merged = connected_components(pairs.join(found, ["a", "b"]).select("component", "into"), "component", "into")
         moved = left.join(merged.withColumnRenamed("component", "now"), F.col("component") == F.col("node"), "left")
         left = stages.write(_still_split(moved.select("bucket", "size", "line_id", F.coalesce("now", "component").alias("component"))))
+        if found.count() * WORTHWHILE < pairs.count():
+            cells = texts.join(left.select("line_id").distinct(), "line_id", "left_semi").select("line_id", _parities("line").alias("cells"))
+            rest = stages.write(_pairs_in_blocks(left.join(stages.write(cells), "line_id"), similarity))
+            links = links.unionByName(_close(rest, texts, similarity))
+            break
     return connected_components(links, "a", "b") if turn else groups
 
 
