@@ -30,14 +30,14 @@ from shopsight.llm.staging import Stages
 SHINGLE = 5
 #: All white space, which does not count at a line's ends.
 SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Minima in a signature.  Each band takes six of them, and two bands share few.
-MINIMA, BAND = 24, (0, 1, 4, 9, 11, 17)
+#: Minima in a signature and in each of its bands.  Every minimum is in two bands, and no two bands share more than two.
+MINIMA, BAND = 48, 6
 #: Leaders are changed while at least one in so many comparisons joins something.
 WORTHWHILE = 20
 #: Lines of a large bucket that are compared with as many others in one go.
 BLOCK = 500
 #: Bytes of text that are shingled at once.
-SLICE = 1 << 20
+SLICE = 1 << 17
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -51,11 +51,13 @@ def _lines(docs: DataFrame) -> DataFrame:
 def shingle_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every shingle of every line, and where each line's begin; a line of up to ``SHINGLE`` characters is one shingle."""
     size = pc.utf8_length(lines).to_numpy(zero_copy_only=False).astype(np.int64)
-    codes = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+    codes = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    codes += np.uint64(1)
     codes = np.concatenate((codes, np.zeros(SHINGLE, np.uint64)))
-    hashes = np.zeros(len(codes) - SHINGLE, np.uint64)
-    for i in range(SHINGLE):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[i : len(codes) - SHINGLE + i]
+    base = 0x9E3779B97F4A7C15
+    two = codes[:-1] * np.uint64(base) + codes[1:]
+    hashes = two[:-2] * np.uint64(base**2 % (1 << 64)) + two[2:]
+    hashes = hashes[:-2] * np.uint64(base) + codes[4:-1]
     ends = np.cumsum(size)
     for i in np.flatnonzero(size < SHINGLE).tolist():  # these must not reach into the next line
         value = 0
@@ -72,33 +74,42 @@ def shingle_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[inside], np.cumsum(kept) - kept
 
 
-def signatures(lines: pa.Array) -> np.ndarray:
-    """The smallest shingle hash of each line in each of ``MINIMA`` random orders."""
+def bands(lines: pa.Array) -> np.ndarray:
+    """The keys of each line's bands: 64-bit hashes of the smallest shingle hashes in ``BAND`` of ``MINIMA`` random orders."""
     hashes, starts = shingle_hashes(lines)
     draw = random.Random(11)
-    low, high = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
-    out = np.zeros((len(lines), MINIMA), np.uint32)
+    low = (hashes >> np.uint64(32)).astype(np.uint32)
+    order, minima = np.empty_like(low), np.zeros((MINIMA, len(lines)), np.uint64)
     for n in range(MINIMA):
-        one, other = (np.uint32(draw.getrandbits(32) | 1) for _ in range(2))
-        out[:, n] = np.minimum.reduceat(low * one ^ high * other, starts)
-    return out.view(np.int32)
+        np.multiply(low, np.uint32(draw.getrandbits(32) | 1), out=order)
+        minima[n] = np.minimum.reduceat(order, starts)
+    keys = []
+    for step in (1, 5):
+        for first in range(0, MINIMA, BAND):
+            key = np.full(len(lines), len(keys), np.uint64)
+            for n in range(first, first + BAND):
+                key = (key ^ minima[n * step % MINIMA]) * np.uint64(0x9E3779B97F4A7C15)
+                key ^= key >> np.uint64(29)
+            keys.append(key)
+    return np.stack(keys, axis=1).view(np.int64)
 
 
-def _signatures(lines: DataFrame) -> DataFrame:
-    """The ``signature`` of every different line by ``line_id``."""
+def _different(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch with one row for every ``line_id``."""
+    for batch in batches:
+        yield batch.take(pa.array(np.unique(batch.column("line_id").to_numpy(), return_index=True)[1]))
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "line", SLICE):
-            found = signatures(part.column("line"))
-            places = pa.array(np.arange(len(found) + 1, dtype=np.int32) * MINIMA)
-            yield pa.RecordBatch.from_arrays([part.column("line_id"), pa.ListArray.from_arrays(places, pa.array(found.ravel()))], ["line_id", "signature"])
 
-    return lines.select("line_id", "line").mapInArrow(run, "line_id bigint, signature array<int>").dropDuplicates(["line_id"])
+def _bands(lines: DataFrame) -> DataFrame:
+    """The ``bands`` of every different line by ``line_id``."""
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(_different(batches), "line", SLICE):
+            found = bands(part.column("line"))
+            places = pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1])
+            yield pa.RecordBatch.from_arrays([part.column("line_id"), pa.ListArray.from_arrays(places, pa.array(found.ravel()))], ["line_id", "bands"])
 
-def _bands() -> Column:
-    """A key for each band: a hash of the band's number and its minima."""
-    return F.array(*(F.xxhash64(F.lit(n), *(F.get("signature", F.lit((n + i) % MINIMA)) for i in BAND)) for n in range(MINIMA)))
+    return lines.select("line_id", "line").mapInArrow(run, "line_id bigint, bands array<bigint>").dropDuplicates(["line_id"])
 
 
 def similarities(one: pa.Array, other: pa.Array) -> np.ndarray:
@@ -129,27 +140,30 @@ def _close(candidates: DataFrame, texts: DataFrame, similarity: float) -> DataFr
     return candidates.join(one, "a").join(other, "b").select("a", "b", "line_a", "line_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _shingles(line: str) -> Column:
-    """The set of a line's character shingles; a shorter line is one shingle."""
-    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.when(F.length(line) > SHINGLE, F.array_distinct(found)).otherwise(F.array(line))
-
-
-def _parities(line: str) -> Column:
-    """The number of shingles, and for each of 256 cells whether an odd number of them falls in it.
+def parities(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's number of different shingles, and for each of 256 cells whether an odd number of them falls in it.
 
     Two lines differ in no more cells than in shingles, which rules out most pairs exactly.
     """
-    hashes = F.transform(_shingles(line), lambda x: F.xxhash64(x))
+    hashes, starts = shingle_hashes(lines)
+    line = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(np.append(starts, len(hashes))))
+    keys = np.unique(line << np.uint64(44) | hashes >> np.uint64(20))
+    line = (keys >> np.uint64(44)).astype(np.int64)
+    odd = np.bincount(line << 8 | (keys & np.uint64(255)).astype(np.int64), minlength=len(lines) << 8) & 1
+    return np.bincount(line, minlength=len(lines)), np.packbits(odd.astype(bool).reshape(-1, 256), axis=1).view(np.int64)
+
 
-    def word(n: int) -> Column:
-        def flip(bits: Column, x: Column) -> Column:
-            mine = F.shiftright(x, 6).bitwiseAND(F.lit(3)) == n
-            return F.when(mine, bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), x.bitwiseAND(F.lit(63)).cast("int")))).otherwise(bits)
+def _cells(texts: DataFrame) -> DataFrame:
+    """The parities of every line by ``line_id``."""
 
-        return F.aggregate(hashes, F.lit(0).cast("bigint"), flip)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "line", SLICE):
+            size, words = parities(part.column("line"))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("line_id"), pa.array(size), *(pa.array(np.ascontiguousarray(x)) for x in words.T)], ["line_id", "n", "w0", "w1", "w2", "w3"])
 
-    return F.struct(F.size(hashes).alias("n"), *(word(n).alias(f"w{n}") for n in range(4)))
+    found = texts.select("line_id", "line").mapInArrow(run, "line_id bigint, n bigint, w0 bigint, w1 bigint, w2 bigint, w3 bigint")
+    return found.select("line_id", F.struct("n", "w0", "w1", "w2", "w3").alias("cells"))
 
 
 def _pairs_in_blocks(members: DataFrame, similarity: float) -> DataFrame:
@@ -182,7 +196,7 @@ def _still_split(placed: DataFrame) -> DataFrame:
 
 def similar_lines(lines: DataFrame, stages: Stages, similarity: float = 0.8) -> DataFrame:
     """``(node, component)`` for every different line that has a near-duplicate; ``lines`` as from a corpus."""
-    members = stages.write(_signatures(lines)).select("line_id", F.explode(_bands()).alias("bucket"))
+    members = stages.write(_bands(lines)).select("line_id", F.explode("bands").alias("bucket"))
     lead = F.col("line_id").bitwiseXOR(F.col("bucket"))  # an order of its own in each bucket
     buckets = members.groupBy("bucket").agg(F.min(lead).alias("first"), F.max(lead).alias("last"), F.count("*").alias("size")).where("first <> last").select(
         F.col("bucket").alias("same"), "size", F.col("first").bitwiseXOR(F.col("bucket")).alias("first"), F.col("last").bitwiseXOR(F.col("bucket")).alias("last"))
@@ -210,7 +224,7 @@ def similar_lines(lines: DataFrame, stages: Stages, similarity: float = 0.8) ->
         moved = left.join(merged.withColumnRenamed("component", "now"), F.col("component") == F.col("node"), "left")
         left = stages.write(_still_split(moved.select("bucket", "size", "line_id", F.coalesce("now", "component").alias("component"))))
         if found.count() * WORTHWHILE < pairs.count():
-            cells = texts.join(left.select("line_id").distinct(), "line_id", "left_semi").select("line_id", _parities("line").alias("cells"))
+            cells = _cells(texts.join(left.select("line_id").distinct(), "line_id", "left_semi"))
             rest = stages.write(_pairs_in_blocks(left.join(stages.write(cells), "line_id"), similarity))
             links = links.unionByName(_close(rest, texts, similarity))
             break

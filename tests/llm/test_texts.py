@@ -231,8 +231,13 @@ def test_shingle_signatures_and_similarities():
     other = lines[::-1]
     want = [len(a & b) / len(a | b) for a, b in zip(sets, sets[::-1])]
     assert np.allclose(fuzzy_lines.similarities(pa.array(lines), pa.array(other)), want)
-    equal = fuzzy_lines.signatures(pa.array(lines + lines))
-    assert (equal[: len(lines)] == equal[len(lines) :]).all()
+    equal = fuzzy_lines.bands(pa.array(lines + lines))
+    assert (equal[: len(lines)] == equal[len(lines) :]).all() and all(len({*x}) == len(x) for x in equal.tolist())
+    sizes, cells = fuzzy_lines.parities(pa.array(lines))
+    assert sizes.tolist() == [len(x) for x in sets]
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            assert np.bitwise_count((cells[i] ^ cells[j]).view(np.uint64)).sum() <= len(a ^ b)
 
 
 def test_near_copies_with_more_words_meet(spark):
