@@ -40,12 +40,18 @@ BLOCK = 500
 SLICE = 1 << 17
 
 
+def _stripped(line: str) -> Column:
+    """The column ``line`` without white space at its ends; looks closer only where an end is no visible ASCII character."""
+    raw = F.col(line).cast("binary")
+    ends = (F.substring(raw, at, 1).between(F.lit(b"!"), F.lit(b"~")) for at in (1, -1))
+    return F.when(next(ends) & next(ends), F.col(line)).otherwise(F.btrim(line, F.lit(SPACE)))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with a visible character: ``doc_id``, ``text_id``, ``line_no`` from 0, ``line`` and its 64-bit ``line_id``."""
     text = F.col("text").cast("string")
     cut = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_id"), F.posexplode(F.split(text, "\n")).alias("line_no", "raw"))
-    line = F.btrim("raw", F.lit(SPACE)).alias("line")
-    return cut.select("doc_id", "text_id", "line_no", line).where("line <> ''").withColumn("line_id", F.xxhash64("line"))
+    return cut.select("doc_id", "text_id", "line_no", _stripped("raw").alias("line")).where("line <> ''").withColumn("line_id", F.xxhash64("line"))
 
 
 def shingle_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +107,7 @@ def _different(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bands(lines: DataFrame) -> DataFrame:
-    """The ``bands`` of every different line by ``line_id``."""
+    """The ``bands`` of every line by ``line_id``; a line that repeats in many places can have several rows."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(_different(batches), "line", SLICE):
@@ -109,7 +115,7 @@ def _bands(lines: DataFrame) -> DataFrame:
             places = pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1])
             yield pa.RecordBatch.from_arrays([part.column("line_id"), pa.ListArray.from_arrays(places, pa.array(found.ravel()))], ["line_id", "bands"])
 
-    return lines.select("line_id", "line").mapInArrow(run, "line_id bigint, bands array<bigint>").dropDuplicates(["line_id"])
+    return lines.select("line_id", "line").mapInArrow(run, "line_id bigint, bands array<bigint>")
 
 
 def similarities(one: pa.Array, other: pa.Array) -> np.ndarray:
@@ -189,8 +195,8 @@ def _pairs_in_blocks(members: DataFrame, similarity: float) -> DataFrame:
 def _still_split(placed: DataFrame) -> DataFrame:
     """The lines of buckets in several components, and whether each is ``outside`` its bucket's largest one."""
     sizes = placed.groupBy(F.col("bucket").alias("same"), "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("same").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("all")).where("top.n < all")
-    joined = placed.drop("outside").join(largest, F.col("bucket") == F.col("same"))
+    largest = sizes.groupBy("same").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("size")).where("top.n < size")
+    joined = placed.select("bucket", "line_id", "component").join(largest, F.col("bucket") == F.col("same"))
     return joined.select("bucket", "size", "line_id", "component", (F.col("component") != F.col("top.component")).alias("outside"))
 
 
@@ -198,10 +204,10 @@ def similar_lines(lines: DataFrame, stages: Stages, similarity: float = 0.8) ->
     """``(node, component)`` for every different line that has a near-duplicate; ``lines`` as from a corpus."""
     members = stages.write(_bands(lines)).select("line_id", F.explode("bands").alias("bucket"))
     lead = F.col("line_id").bitwiseXOR(F.col("bucket"))  # an order of its own in each bucket
-    buckets = members.groupBy("bucket").agg(F.min(lead).alias("first"), F.max(lead).alias("last"), F.count("*").alias("size")).where("first <> last").select(
-        F.col("bucket").alias("same"), "size", F.col("first").bitwiseXOR(F.col("bucket")).alias("first"), F.col("last").bitwiseXOR(F.col("bucket")).alias("last"))
+    buckets = members.groupBy("bucket").agg(F.min(lead).alias("first"), F.max(lead).alias("last"), F.count("*").alias("rows")).where("first <> last").select(
+        F.col("bucket").alias("same"), "rows", F.col("first").bitwiseXOR(F.col("bucket")).alias("first"), F.col("last").bitwiseXOR(F.col("bucket")).alias("last"))
     buckets = stages.write(buckets)
-    met = stages.write(members.join(buckets, F.col("bucket") == F.col("same")).select("bucket", "size", "line_id", "first", "last"))
+    met = stages.write(members.join(buckets, F.col("bucket") == F.col("same")).select("bucket", "rows", "line_id", "first", "last").distinct())
     candidates = stages.write(met.select("line_id", F.explode(F.array("first", "last")).alias("leader")).where("line_id <> leader").select(
         F.greatest("line_id", "leader").alias("a"), F.least("line_id", "leader").alias("b")).distinct())
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
@@ -209,8 +215,8 @@ def similar_lines(lines: DataFrame, stages: Stages, similarity: float = 0.8) ->
     links = stages.write(_close(candidates, texts, similarity))
     groups = connected_components(links, "a", "b")
     # Two leaders see every pair of a bucket of three.
-    placed = met.where("size > 3").join(groups, F.col("line_id") == F.col("node"), "left").select(
-        "bucket", "size", "line_id", F.coalesce("component", "line_id").alias("component"))
+    placed = met.where("rows > 3").join(groups, F.col("line_id") == F.col("node"), "left").select(
+        "bucket", "line_id", F.coalesce("component", "line_id").alias("component"))
     left, turn = stages.write(_still_split(placed)), 0
     while not left.isEmpty():
         turn += 1
@@ -222,7 +228,7 @@ def similar_lines(lines: DataFrame, stages: Stages, similarity: float = 0.8) ->
         links = links.unionByName(found)
         merged = connected_components(pairs.join(found, ["a", "b"]).select("component", "into"), "component", "into")
         moved = left.join(merged.withColumnRenamed("component", "now"), F.col("component") == F.col("node"), "left")
-        left = stages.write(_still_split(moved.select("bucket", "size", "line_id", F.coalesce("now", "component").alias("component"))))
+        left = stages.write(_still_split(moved.select("bucket", "line_id", F.coalesce("now", "component").alias("component"))))
         if found.count() * WORTHWHILE < pairs.count():
             cells = _cells(texts.join(left.select("line_id").distinct(), "line_id", "left_semi"))
             rest = stages.write(_pairs_in_blocks(left.join(stages.write(cells), "line_id"), similarity))
