@@ -105,3 +105,19 @@ def test_status_counts_stream_equals_batch(spark, tables):
     want = profiling.status_metrics(enrichment.distinct_items(tables.order_items), "x").select("status", "count",
                                                                                               "share")
     assert rows(map(tuple, got.collect())) == rows(map(tuple, want.collect()))
+
+
+def enriched(stream, tables, work):
+    df = streams.enrich_items_stream(stream, tables.inventory_items, tables.distribution_centers, tables.users)
+    return streams.start_append(df, f"{work}/out", f"{work}/ck")
+
+
+@pytest.mark.parametrize("table,start", [
+    ("shop_order_items", enriched),
+])
+def test_a_backlog_of_files_is_one_batch(spark, tables, table, start):
+    streams.use_rocksdb_state(spark)
+    stream = streams.read_stream(spark, split_file(table_path(tables.tables_dir, table), 3), table)
+    query = start(stream, tables, tempfile.mkdtemp(prefix="stream-backlog-"))
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 1
