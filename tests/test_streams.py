@@ -112,8 +112,13 @@ def enriched(stream, tables, work):
     return streams.start_append(df, f"{work}/out", f"{work}/ck")
 
 
+def counted(stream, tables, work):
+    return streams.status_counts_stream(stream, f"{work}/counts", f"{work}/ck")
+
+
 @pytest.mark.parametrize("table,start", [
     ("shop_order_items", enriched),
+    ("shop_order_items", counted),
 ])
 def test_a_backlog_of_files_is_one_batch(spark, tables, table, start):
     streams.use_rocksdb_state(spark)
