@@ -116,9 +116,14 @@ def counted(stream, tables, work):
     return streams.status_counts_stream(stream, f"{work}/counts", f"{work}/ck")
 
 
+def ingested(stream, tables, work):
+    return streams.ingest_events(stream, f"{work}/out", f"{work}/ck")
+
+
 @pytest.mark.parametrize("table,start", [
     ("shop_order_items", enriched),
     ("shop_order_items", counted),
+    ("shop_events", ingested),
 ])
 def test_a_backlog_of_files_is_one_batch(spark, tables, table, start):
     streams.use_rocksdb_state(spark)
