@@ -120,8 +120,13 @@ def ingested(stream, tables, work):
     return streams.ingest_events(stream, f"{work}/out", f"{work}/ck")
 
 
+def summed_up(stream, tables, work):
+    return streams.customer_stats_stream(stream, tables.users, f"{work}/log", f"{work}/stats", f"{work}/ck")
+
+
 @pytest.mark.parametrize("table,start", [
     ("shop_order_items", enriched),
+    ("shop_order_items", summed_up),
     ("shop_order_items", counted),
     ("shop_events", ingested),
 ])
