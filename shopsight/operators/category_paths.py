@@ -4,19 +4,22 @@ Sequences grow one step at a time from the frequent ones found before.  For ever
 a sequence only the earliest order that completes it is kept: whatever can still follow it can follow
 that order.  So a customer holds one row per frequent sequence, however many orders they placed.
 
-The next order with a category is looked up among the customer's orders.  Customers with very many are
-split by hour: the lookup then takes the orders of the same hour and the first order of each later hour
-that has the category.
+The next order with a category is looked up among the customer's orders.  Customers with many are split
+by hour: the lookup then takes the orders of the same hour and, of all later ones, the first that has the
+category, which is worked out once for each hour.  So a sequence meets few orders, however many there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsight.functions.sequences import DEFAULT_HOT_GROUP_ROWS, hour_bucket
+from shopsight.functions.sequences import hour_bucket
 from shopsight.functions.sizing import broadcast_if_small, materialize
 
+#: Customers with more categories in their orders than this are split by hour.  Each of their sequences would meet them all.
+BUSY_ROWS = 1_000
+
 
 def category_orders(items: DataFrame) -> DataFrame:
     """``(email, place, category)``: the distinct categories of each order, and the order's place in its customer's sequence."""
@@ -24,7 +27,16 @@ def category_orders(items: DataFrame) -> DataFrame:
     return orders.select("email", F.struct("created_at", "order_id").alias("place"), F.explode("categories").alias("category"))
 
 
-def category_sequences(items: DataFrame, min_percent: float = 2, hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS) -> DataFrame:
+def first_of_later_hours(orders: DataFrame) -> DataFrame:
+    """For each customer, hour (``part``) and category: the first order with the category in any later hour."""
+    grid = orders.select("email", "part").distinct().join(orders.select("email", "category").distinct(), "email")
+    firsts = orders.groupBy("email", "part", "category").agg(F.min("place").alias("place"))
+    later = Window.partitionBy("email", "category").orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
+    found = grid.join(firsts, ["email", "part", "category"], "left").withColumn("place", F.min("place").over(later))
+    return found.where("place IS NOT NULL").withColumn("then", hour_bucket(F.col("place.created_at")))
+
+
+def category_sequences(items: DataFrame, min_percent: float = 2, hot_group_rows: int = BUSY_ROWS) -> DataFrame:
     """All category sequences that at least ``min_percent`` of the customers in ``items`` follow.
 
     ``items`` are valid items with ``email``, ``order_id``, ``created_at`` and ``product_category``.  Each
@@ -43,8 +55,7 @@ def category_sequences(items: DataFrame, min_percent: float = 2, hot_group_rows:
     busy = orders.groupBy("email").agg((F.count(F.lit(1)) > hot_group_rows).alias("split")).where("split")
     orders = orders.join(usual, "category", "left_semi").join(broadcast_if_small(busy), "email", "left")
     orders = materialize(orders.withColumn("part", F.when(F.col("split"), hour_bucket(F.col("place.created_at"))).otherwise(F.lit(0))))
-    later_parts = orders.where("split").groupBy("email", "category", F.col("part").alias("later")).agg(F.min("place").alias("place"))
-    later_parts = materialize(later_parts.withColumn("then", F.col("later")))
+    later_hours = materialize(first_of_later_hours(orders.where("split")))
 
     place = F.min(F.struct("place", "part")).alias("at")
     reached = materialize(orders.groupBy("email", F.array("category").alias("categories")).agg(place))
@@ -54,7 +65,7 @@ def category_sequences(items: DataFrame, min_percent: float = 2, hot_group_rows:
             "email", "categories", F.col("at.place").alias("done"), F.col("at.part").alias("part"))
         grown = F.concat("categories", F.array("category")).alias("categories")
         near = here.join(orders.select("email", "part", "category", "place"), ["email", "part"]).where("place > done").select("email", grown, "place", "part")
-        far = here.join(later_parts, "email").where("later > part").select("email", grown, "place", F.col("then").alias("part"))
+        far = here.join(later_hours, ["email", "part"]).select("email", grown, "place", F.col("then").alias("part"))
         reached = materialize(near.unionByName(far).groupBy("email", "categories").agg(place))
         found = frequent(reached)
         results = results.unionByName(found)

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from shopsight.operators.category_paths import category_sequences
+from shopsight.operators.category_paths import category_sequences, first_of_later_hours
 
 SCHEMA = "email string, order_id bigint, created_at timestamp_ntz, product_category string"
 
@@ -56,3 +56,13 @@ def test_orders_serve_one_step_each(spark):
     got = {tuple(r.categories) for r in category_sequences(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {("Tops",), ("Socks",), ("Jeans",), ("Tops", "Jeans"), ("Socks", "Jeans")}
     assert category_sequences(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_busy_customer_meets_one_later_order_per_category(spark):
+    day = datetime(2024, 1, 1)
+    hours = int((day - datetime(1970, 1, 1)).total_seconds()) // 3600
+    rows = [("a", (day + timedelta(hours=h // 2, minutes=h % 2), h), "Tops" if h < 30 else "Socks", hours + h // 2) for h in range(40)]
+    orders = spark.createDataFrame(rows, "email string, place struct<created_at: timestamp_ntz, order_id: bigint>, category string, part bigint")
+    got = {(r.part - hours, r.category): (r.place.order_id, r.then - hours) for r in first_of_later_hours(orders).collect()}
+    want = {(h, "Tops"): (2 * h + 2, h + 1) for h in range(14)} | {(h, "Socks"): (max(2 * h + 2, 30), max(h + 1, 15)) for h in range(19)}
+    assert got == want
