@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from shopsight.operators import customers, profiling, segmentation, silhouette
 from shopsight.plans import jobs, publish, runs
+from shopsight.plans.customer_store import CustomerStore
 from shopsight.session import scratch_path
 from shopsight.sources import csv_files
 from shopsight.sources.tables import ShopTables
@@ -76,7 +77,9 @@ def test_later_clock_reaches_untouched_customers(spark, data_root):
     t = ShopTables(spark, f"{data_root}/sf0.001")
     (users, items), (new_users, new_items) = jobs.split_at(t, "2024-01-01 00:00:00")
     shared = (t.inventory_items, t.distribution_centers)
-    stored = customers.customer_features(users, items, *shared, as_of="2024-01-01 00:00:00", keep_email=True, include_history=False)
-    merged = jobs.upsert_customers(stored, t.users, t.order_items, *shared, new_users, new_items, "2026-01-01 00:00:00")
+    store = CustomerStore(spark, scratch_path(spark, "later-clock"))
+    store.rebuild(users, items, *shared)
+    store.merge(t.users, t.order_items, *shared, new_users, new_items)
+    merged = store.read("2026-01-01 00:00:00")
     whole = customers.customer_features(t.users, t.order_items, *shared, as_of="2026-01-01 00:00:00", include_history=False)
     assert {r.id: r.inactive_days for r in merged.collect()} == {r.id: r.inactive_days for r in whole.collect()}
