@@ -216,28 +216,46 @@ def test_scores_of_no_documents(spark):
     assert language.with_language(none, language.fit_model(["a", "b"], ["x", "y"])).count() == 0
 
 
-def test_shingle_signatures_and_similarities():
+def test_shingle_signatures_and_similarities(spark):
     draw = random.Random(21)
     lines = ["a", "abcde", "abcdef", "日本語のテキスト", "aaaaaaaaaa", "", "ab"] + [prose(draw, n) for n in (1, 3, 20)]
     lines = [x for x in lines if x]
     sets = [{x[i : i + 5] for i in range(len(x) - 4)} or {x} for x in lines]
-    hashes, starts = fuzzy_lines.shingle_hashes(pa.array(lines))
-    found = [set(x.tolist()) for x in np.split(hashes, starts[1:])]
-    assert [len(x) for x in found] == [len(x) for x in sets]
+    table = spark.createDataFrame(list(enumerate(lines + lines)), "line_id bigint, line string")
+    hashes = [r.hashes for r in fuzzy_lines.shingle_hashes(table, "line", "hashes").orderBy("line_id").collect()][: len(lines)]
+    assert [len({*x}) for x in hashes] == [len(x) for x in sets]
     known = {}
-    for line, own in zip(lines, found):
-        for i in range(max(len(line) - 4, 1)):
-            assert known.setdefault(line[i : i + 5], hashes[starts[lines.index(line)] + i]) in own
-    other = lines[::-1]
+    for line, own in zip(lines, hashes):
+        assert len(own) == max(len(line) - 4, 1)
+        for i, found in enumerate(own):
+            assert known.setdefault(line[i : i + 5], found) == found
+    pairs = spark.createDataFrame([(i, *x) for i, x in enumerate(zip(lines, lines[::-1]))], "a bigint, line_a string, line_b string")
     want = [len(a & b) / len(a | b) for a, b in zip(sets, sets[::-1])]
-    assert np.allclose(fuzzy_lines.similarities(pa.array(lines), pa.array(other)), want)
-    equal = fuzzy_lines.bands(pa.array(lines + lines))
-    assert (equal[: len(lines)] == equal[len(lines) :]).all() and all(len({*x}) == len(x) for x in equal.tolist())
-    sizes, cells = fuzzy_lines.parities(pa.array(lines))
-    assert sizes.tolist() == [len(x) for x in sets]
-    for i, a in enumerate(sets):
-        for j, b in enumerate(sets):
-            assert np.bitwise_count((cells[i] ^ cells[j]).view(np.uint64)).sum() <= len(a ^ b)
+    assert np.allclose([r.similarity for r in fuzzy_lines.similarities(pairs).orderBy("a").collect()], want)
+    equal = [r.bands for r in fuzzy_lines.bands(table).orderBy("line_id").collect()]
+    assert equal[: len(lines)] == equal[len(lines) :] and all(len({*x}) == len(x) == 16 for x in equal)
+    cells = [r.cells for r in fuzzy_lines.parities(table).orderBy("line_id").collect()]
+    assert [x.n for x in cells] == [len(x) for x in sets + sets]
+    for a, one in zip(sets, cells):
+        for b, other in zip(sets, cells):
+            assert sum(((x ^ y) % (1 << 64)).bit_count() for x, y in zip(one[1:], other[1:])) <= len(a ^ b)
+
+
+def test_lines_are_compared_without_python_workers(spark, capsys):
+    docs = spark.createDataFrame([(1, "one line of text"), (2, "one line of texts")], "doc_id bigint, text string")
+    lines = docs.select(F.col("doc_id").alias("line_id"), F.col("text").alias("line"))
+    pairs = lines.select(F.col("line").alias("line_a"), F.col("line").alias("line_b"))
+    for plan in (fuzzy_lines.bands(lines), fuzzy_lines.parities(lines), fuzzy_lines.similarities(pairs)):
+        plan.explain()
+    shown = capsys.readouterr().out
+    assert "Aggregate" in shown and not any(x in shown for x in ("Python", "Arrow", "Pandas"))
+
+
+def test_long_lines_of_few_shingles_meet(spark):
+    """Ruled lines of different lengths have the same shingles."""
+    rows = [(i, mark * n) for i, (mark, n) in enumerate((mark, n) for mark in ("=", "-+", "* . ", "_") for n in (900, 2000, 5000))]
+    kept = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id for r in kept if r.text} == {0, 3, 6, 9}
 
 
 def test_near_copies_with_more_words_meet(spark):
